@@ -130,18 +130,46 @@ def alerts_per_patient(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Windows whose rounded mean and previous rounded mean both exceed 100."""
-    return rounded_decisions(spark, tables_dir).where("alert").select(
-        "patient_id", "window_end", "avg_heart_rate", "prev_avg"
-    )
+    return rounded_alerts_of(_readings(spark, tables_dir))
 
 
 def alert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: readings loaded, windows formed, alerts and distinct alerted patients."""
-    totals = windows.window_totals(_readings(spark, tables_dir))
+    return summary_of(_readings(spark, tables_dir))
+
+
+def summary_of(readings: DataFrame) -> DataFrame:
+    """Totals of a historical alert run over any readings DataFrame."""
+    totals = windows.window_totals(readings)
     decided = alerts.decide(totals, threshold=HEART_RATE_RULE.threshold, prev_value="prev_avg")
     return reports.alert_totals(decided)
 
 
+def rounded_alerts_of(readings: DataFrame) -> DataFrame:
+    """Windows whose rounded mean and previous rounded mean both exceed 100."""
+    means = windows.window_mean(readings)
+    decided = alerts.decide(means, threshold=HEART_RATE_RULE.threshold, prev_value="prev_avg")
+    return decided.where("alert").select("patient_id", "window_end", "avg_heart_rate", "prev_avg")
+
+
+def report_run(readings: DataFrame, report=print) -> DataFrame:
+    """Report totals and the first high windows and alerts; return the alerts (lazy)."""
+    totals = summary_of(readings).first()
+    report(
+        f"readings loaded: {totals['readings']}, windows: {totals['windows']}, "
+        f"alerts: {totals['alerts']}, distinct patients alerted: {totals['alerted_patients']}"
+    )
+    means = windows.window_mean(readings)
+    report("first high windows (rounded mean > 100):")
+    for row in reports.preview(means.where(F.col("avg_heart_rate") > 100), 10, KEY_END).collect():
+        report(f"  {row['patient_id']} {row['window_end']} {row['avg_heart_rate']} n={row['reading_count']}")
+    alerts_df = rounded_alerts_of(readings)
+    report("first sustained alerts:")
+    for row in reports.preview(alerts_df, 20, KEY_END).collect():
+        report(f"  {row['patient_id']} {row['window_end']} {row['avg_heart_rate']} prev={row['prev_avg']}")
+    return alerts_df
+
+
 def alert_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first twenty historical alerts by patient and window end."""
     return reports.preview(batch_alerts(spark, tables_dir), 20, KEY_END)
@@ -153,18 +181,7 @@ def batch_sustained_alerts(spark: SparkSession, tables_dir: str, report=print) -
     Three small actions feed the report (one aggregate row and two top-k
     lists); the returned alerts stay lazy.
     """
-    totals = alert_summary(spark, tables_dir).first()
-    report(
-        f"readings loaded: {totals['readings']}, windows: {totals['windows']}, "
-        f"alerts: {totals['alerts']}, distinct patients alerted: {totals['alerted_patients']}"
-    )
-    report("first high windows (rounded mean > 100):")
-    for row in high_windows_preview(spark, tables_dir).collect():
-        report(f"  {row['patient_id']} {row['window_end']} {row['avg_heart_rate']} n={row['reading_count']}")
-    report("first sustained alerts:")
-    for row in alert_preview(spark, tables_dir).collect():
-        report(f"  {row['patient_id']} {row['window_end']} {row['avg_heart_rate']} prev={row['prev_avg']}")
-    return batch_alerts(spark, tables_dir)
+    return report_run(_readings(spark, tables_dir), report)
 
 
 def rollup_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,3 +60,23 @@ def build_session(master: str = "local[*]", app: str = "vitalwatch", shuffle_par
     )
     spark.sparkContext.setLogLevel("WARN")
     return spark
+
+
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's intermediate files.
+
+    It lies under the shared checkpoint folder, so every executor can read
+    what another wrote.  Only a local-mode session without a checkpoint
+    folder falls back to a local temporary folder.
+    """
+    import os
+    import tempfile
+    import uuid
+
+    root = checkpoint_root(spark)
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="vitalwatch-")
+    path = os.path.join(root, "vitalwatch", name, uuid.uuid4().hex)
+    return path
