@@ -115,3 +115,47 @@ def render(
         alert_message(F.col("alert"), F.col(key), F.col(value), F.col(prev_value), F.col(end)).alias("alert_message"),
         *extra,
     )
+
+
+def decide_segmented(
+    windows: DataFrame,
+    key: str = "patient_id",
+    end: str = "window_end",
+    value: str = "avg_heart_rate",
+    threshold: float = 100.0,
+    prev_value: str = "prev_avg_hr",
+    segment: str = "1 day",
+) -> DataFrame:
+    """``prev_value`` and ``alert`` for keys with very long window sequences.
+
+    ``decide`` orders all of a key's windows in one task.  That is right
+    when a key's windows are bounded by its time span, but a feed that
+    folds every record into a few keys on a synthetic clock gives each key
+    a sequence that grows with the data.  Here each key's windows are cut
+    into time segments: the previous window is looked up inside the
+    segment, and only a segment's first window takes it from the last
+    window of the key's preceding non-empty segment (one row per key and
+    segment).  The result equals ``decide`` without ``alert_count``.
+    """
+    from vitalwatch.operators.windows import width_micros
+
+    seg = F.floor(F.unix_micros(F.col(end)) / F.lit(width_micros(segment))).cast("long")
+    segmented = windows.where(F.col(end).isNotNull()).withColumn("_seg", seg)
+    local = Window.partitionBy(key, "_seg").orderBy(end)
+    inner = segmented.withColumn("_prev", F.lag(value).over(local)).withColumn("_first", F.row_number().over(local) == 1)
+
+    lasts = segmented.groupBy(key, "_seg").agg(F.max_by(value, end).alias("_last"))
+    across = Window.partitionBy(key).orderBy("_seg")
+    carried = lasts.select(
+        F.col(key).alias("_key"), F.col("_seg").alias("_cseg"), F.lag("_last").over(across).alias("_carry"),
+        F.lag("_seg").over(across).isNotNull().alias("_has_prev"),
+    )
+    joined = inner.join(carried, inner[key].eqNullSafe(carried["_key"]) & (inner["_seg"] == carried["_cseg"]), "left")
+    prev = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
+    has_prev = F.when(F.col("_first"), F.coalesce(F.col("_has_prev"), F.lit(False))).otherwise(F.lit(True))
+    high = is_high(F.col(value), threshold)
+    return (
+        joined.withColumn(prev_value, prev)
+        .withColumn("alert", high & has_prev & is_high(F.col(prev_value), threshold))
+        .drop("_seg", "_prev", "_first", "_key", "_cseg", "_carry", "_has_prev")
+    )
