@@ -80,3 +80,16 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
         root = tempfile.mkdtemp(prefix="vitalwatch-")
     path = os.path.join(root, "vitalwatch", name, uuid.uuid4().hex)
     return path
+
+
+def ship_code() -> None:
+    """Let Python workers run this package's functions without installing it.
+
+    Functions handed to ``mapInPandas`` or a stateful processor are pickled
+    with their module's code, so executors need not have the package on
+    their path.
+    """
+    import vitalwatch
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(vitalwatch)
