@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from vitalwatch.schemas import READING_SCHEMA, WINDOW_SCHEMA
 from vitalwatch.session import configure_streaming
@@ -18,6 +18,8 @@ from vitalwatch.sources import csv_feed
 
 # Typed reading files carry the ten columns and the name of the delivered file.
 STREAM_READING_SCHEMA = StructType([*READING_SCHEMA.fields, StructField("source_file", StringType(), True)])
+# Stored windows may carry the writer's micro-batch id.
+STORED_WINDOW_SCHEMA = StructType([*WINDOW_SCHEMA.fields, StructField("batch_id", LongType(), True)])
 
 
 def _reader(spark: SparkSession, files_per_batch: int):
@@ -55,10 +57,12 @@ def watch_feed_csv(spark: SparkSession, folder: str, files_per_batch: int = 1) -
     return csv_feed.parse_lines(csv_feed.file_lines(files))
 
 
-def watch_windows(spark: SparkSession, folder: str, files_per_batch: int | None = None, fmt: str = "csv") -> DataFrame:
+def watch_windows(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, fmt: str = "csv", with_batch_id: bool = False
+) -> DataFrame:
     """Stored closed windows (as the windowing stage writes them) as a stream."""
     configure_streaming(spark)
-    reader = spark.readStream.schema(WINDOW_SCHEMA).option("latestFirst", "false").option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(STORED_WINDOW_SCHEMA if with_batch_id else WINDOW_SCHEMA).option("latestFirst", "false").option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     if fmt == "csv":
