@@ -14,6 +14,8 @@ import os
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.utils import AnalysisException
 
 from vitalwatch.schemas import RENDERED_SCHEMA, WINDOW_SCHEMA
 
@@ -47,10 +49,13 @@ def batch_files(out_dir: str, console_rows: int | None = None, fmt: str = "csv",
 
 
 def read_batch_files(spark: SparkSession, out_dir: str, schema=RENDERED_SCHEMA, fmt: str = "csv") -> DataFrame:
-    """Everything written by ``batch_files``, with its ``batch_id``."""
-    if fmt == "csv":
-        return spark.read.schema(schema).options(**_CSV).option("multiLine", "true").csv(out_dir)
-    return spark.read.format(fmt).load(out_dir)
+    """Everything written by ``batch_files``, with its ``batch_id``; empty before the first write."""
+    try:
+        if fmt == "csv":
+            return spark.read.schema(schema).options(**_CSV).option("multiLine", "true").csv(out_dir)
+        return spark.read.format(fmt).load(out_dir)
+    except AnalysisException:
+        return spark.createDataFrame([], StructType([*schema.fields, StructField("batch_id", LongType(), True)]))
 
 
 def windows_to_files(windows: DataFrame, out_dir: str, checkpoint: str, name: str | None = None, trigger=None):
