@@ -182,3 +182,26 @@ def test_step_is_independent_of_batching(means, cuts, gap, steps):
         _, a, c, carry = detector.step(carry, np.array(means[lo:hi]), np.array(ends[lo:hi]), 100.0, gap)
         got.extend(zip(a.tolist(), c.tolist()))
     assert got == want
+
+
+def test_idle_patients_leave_the_state_store(spark, scratch):
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    folder = os.path.join(scratch, "in")
+    write_files(folder, _split(edge_rows(), 3))
+    decided = monitor.alert_decisions(sources.watch_readings(spark, folder, 1), idle_timeout_ms=600_000)
+    ckpt = os.path.join(scratch, "ckpt")
+    q = (
+        decided.where("alert").writeStream.foreachBatch(sinks.batch_files(os.path.join(scratch, "out"), fmt="parquet"))
+        .option("checkpointLocation", ckpt)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination(300)
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    fired = {r["patient_id"] for r in spark.read.parquet(os.path.join(scratch, "out")).collect()}
+    assert "GAP" not in fired and "RUN" in fired
+    ops = spark.read.format("state-metadata").load(ckpt).collect()
+    operator = next(r["operatorId"] for r in ops if "transformWithState" in r["operatorName"])
+    state = spark.read.format("statestore").option("operatorId", operator).option("stateVarName", "last").load(ckpt)
+    # The final watermark (08:57) passes every key's last window end plus ten minutes.
+    assert state.count() == 0

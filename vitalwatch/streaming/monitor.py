@@ -61,12 +61,19 @@ def trigger_of(available_now: bool, processing_time: str | None):
     return None
 
 
-def alert_decisions(readings: DataFrame, rule: AlertRule = HEART_RATE_RULE, idle_timeout_ms: int | None = None) -> DataFrame:
-    """Decisions for closed windows, in one query: window aggregate, then the detector."""
-    closed = windows.windowed(readings, rule, keep_window=idle_timeout_ms is not None)
-    if idle_timeout_ms is None:
+def alert_decisions(
+    readings: DataFrame, rule: AlertRule = HEART_RATE_RULE, idle_timeout_ms: int | None = None, clock: str = "event"
+) -> DataFrame:
+    """Decisions for closed windows, in one query: window aggregate, then the detector.
+
+    ``idle_timeout_ms`` forgets idle patients on the event-time (``clock="event"``)
+    or wall-clock (``"processing"``) clock.
+    """
+    event_timers = idle_timeout_ms is not None and clock == "event"
+    closed = windows.windowed(readings, rule, keep_window=event_timers)
+    if not event_timers:
         closed = closed.select("patient_id", "window_end", "avg_heart_rate")
-    return detector.detect_chained(closed, rule.threshold, idle_timeout_ms)
+    return detector.detect_chained(closed, rule.threshold, idle_timeout_ms, clock)
 
 
 def start_monitor(
