@@ -25,6 +25,7 @@ JOBS = [
     "alert_summary",
     "alert_preview",
     "rollup_alerts",
+    "reading_quality_profile",
 ]
 ORDERED = {"window_mean", "entity_roster", "high_windows_preview", "alert_preview"}
 
@@ -51,3 +52,29 @@ def test_alert_plan_has_two_exchanges_and_no_python(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") <= 2
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_segmented_previous_equals_single_pass(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from vitalwatch.operators import alerts, windows
+
+    # Made-up readings: three keys (one null) with gaps that cross many short segments.
+    base = dt.datetime(2024, 1, 15, 8, 0, 0)
+    rows = []
+    for i in range(400):
+        for key in ("A", "B", None):
+            if (i * 7 + len(key or "")) % 5 == 0:
+                continue
+            hr = 95 + (i * 13 + len(key or "x")) % 15
+            rows.append((base + dt.timedelta(seconds=i * 37), key, hr))
+    df = spark.createDataFrame(rows, "timestamp timestamp, patient_id string, heart_rate int")
+    stats = windows.window_stats(df)
+    single = alerts.decide(stats).select("patient_id", "window_end", "prev_avg_hr", "alert")
+    split = alerts.decide_segmented(stats, segment="4 minutes").select("patient_id", "window_end", "prev_avg_hr", "alert")
+    a = sorted(map(tuple, single.collect()), key=str)
+    b = sorted(map(tuple, split.collect()), key=str)
+    assert a == b
+    assert single.where(F.col("alert")).count() > 10

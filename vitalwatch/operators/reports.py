@@ -54,3 +54,34 @@ def alerts_per_key(decisions: DataFrame, key: str = "patient_id", end: str = "wi
             F.max("alert_count").cast("int").alias("longest_streak"),
         )
     )
+
+
+# Heart-rate codes a monitor sends instead of a reading.
+LEAD_OFF_HR = 0
+SENSOR_ERROR_HR = 255
+# Body temperatures above this are taken to be Fahrenheit.
+FAHRENHEIT_ABOVE = 50.0
+# Event times this long before their file arrived come from a reset device clock.
+RESET_CLOCK_DAYS = 30
+
+
+def quality_profile(readings: DataFrame, columns: list[str]) -> DataFrame:
+    """Per delivered file: rows and counts of each kind of dirty reading.
+
+    One grouped aggregate per file (files are small and bounded in size);
+    ``repeated_rows`` counts rows that repeat an earlier identical row of
+    the same file.
+    """
+    ts, hr = F.col("timestamp"), F.col("heart_rate")
+    reset = ts < F.timestamp_add("DAY", F.lit(-RESET_CLOCK_DAYS), F.col("received_at"))
+    return readings.groupBy("source_file", "received_at").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(ts.isNull(), 1)).alias("null_timestamps"),
+        F.count(F.when(F.col("patient_id").isNull(), 1)).alias("null_patient_ids"),
+        F.count(F.when(hr.isNull(), 1)).alias("null_heart_rates"),
+        F.count(F.when(hr == LEAD_OFF_HR, 1)).alias("lead_off_readings"),
+        F.count(F.when(hr == SENSOR_ERROR_HR, 1)).alias("sensor_error_readings"),
+        F.count(F.when(F.col("temperature") > FAHRENHEIT_ABOVE, 1)).alias("fahrenheit_temperatures"),
+        F.count(F.when(reset, 1)).alias("reset_clock_readings"),
+        (F.count(F.lit(1)) - F.count_distinct(F.struct(*columns))).alias("repeated_rows"),
+    )

@@ -195,3 +195,12 @@ def rollup_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     decided = alerts.decide(rollups, order_by=["batch_id", "window_end"], threshold=HEART_RATE_RULE.threshold)
     return decided.where("alert").select("patient_id", "window_end", "avg_heart_rate", "prev_avg_hr", "batch_id")
+
+
+def reading_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: null times and ids, lead-off and error codes,
+    Fahrenheit temperatures, reset clocks and repeated rows."""
+    from vitalwatch.schemas import READING_COLUMNS
+
+    readings = read_table(spark, tables_dir, "readings", [*READING_COLUMNS, "source_file", "received_at"])
+    return reports.quality_profile(readings, READING_COLUMNS)
