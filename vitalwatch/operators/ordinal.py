@@ -30,7 +30,10 @@ MAX_BROADCAST_PARTITIONS = 1_000_000
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def _stable(df: DataFrame) -> DataFrame:
+def stable(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once: a reliable checkpoint in the shared checkpoint
+    folder (lineage cut, survives executor loss), or a persisted copy when no
+    checkpoint folder is configured."""
     spark = df.sparkSession
     if checkpoint_root(spark):
         return df.checkpoint(eager=True)
@@ -48,14 +51,14 @@ def with_position(df: DataFrame, order: list[str], position: str = "position") -
     """
     keyed = df.withColumn("_tie", F.monotonically_increasing_id())
     ranged = keyed.orderBy(*[F.col(c).asc_nulls_first() for c in order], "_tie")
-    stable = _stable(ranged)
-    numbered = stable.withColumn("_pid", F.spark_partition_id()).withColumn(
+    fixed = stable(ranged)
+    numbered = fixed.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     )
     counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    if stable.rdd.getNumPartitions() <= MAX_BROADCAST_PARTITIONS:
+    if fixed.rdd.getNumPartitions() <= MAX_BROADCAST_PARTITIONS:
         offsets = F.broadcast(offsets)
     return numbered.join(offsets, "_pid").withColumn(position, (F.col("_offset") + F.col("_local")).cast("long")).drop(
         "_pid", "_local", "_offset", "_tie"
