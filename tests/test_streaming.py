@@ -205,3 +205,18 @@ def test_idle_patients_leave_the_state_store(spark, scratch):
     state = spark.read.format("statestore").option("operatorId", operator).option("stateVarName", "last").load(ckpt)
     # The final watermark (08:57) passes every key's last window end plus ten minutes.
     assert state.count() == 0
+
+
+def test_monitor_prints_untruncated_alerts(spark, scratch, capfd):
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    folder = os.path.join(scratch, "in")
+    write_files(folder, _split(edge_rows(), 2))
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    monitor.start_monitor(spark, folder, out, ckpt, available_now=True, console=True).wait(300)
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    printed = capfd.readouterr().out
+    assert (
+        "CLINICAL ALERT - patient TIE avg HR 100.1 bpm (prev window was 100.2) - "
+        "sustained over 2 windows, window ending 2024-01-15 08:04:00"
+    ) in printed
+    assert len(monitor.read_alerts(spark, out).collect()) == 6
