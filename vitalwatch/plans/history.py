@@ -180,142 +180,6 @@ def report_run(readings: DataFrame, report=print) -> DataFrame:
     return alerts_df
 
 
-# --- window summaries ------------------------------------------------------
-
-
-def window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean, count, minimum and maximum heart rate per patient and 2-minute window."""
-    return windows.window_stats(_readings(spark, tables_dir))
-
-
-def window_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rounded mean heart rate and reading count per window, ordered by patient and end."""
-    means = windows.window_mean(_readings(spark, tables_dir))
-    return means.orderBy(F.col("patient_id").asc_nulls_first(), "window_end")
-
-
-def vital_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row count and mean of every vital sign per patient and window."""
-    df = read_table(spark, tables_dir, "readings", ["timestamp", "patient_id", *windows.VITALS])
-    return windows.vital_window_stats(df)
-
-
-def high_windows(spark: SparkSession, tables_dir: str, threshold: float = 100.0) -> DataFrame:
-    """Windows whose rounded mean is strictly above the threshold."""
-    means = windows.window_mean(_readings(spark, tables_dir))
-    return means.where(F.col("avg_heart_rate") > F.lit(threshold))
-
-
-def high_windows_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The first ten high windows by patient and window end."""
-    return reports.preview(high_windows(spark, tables_dir), 10, KEY_END)
-
-
-def previous_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every window with the mean and end of the patient's previous window and the gap."""
-    stats = windows.window_stats(_readings(spark, tables_dir))
-    return alerts.with_previous(stats).select(
-        "patient_id", "window_end", "avg_heart_rate", "prev_avg_hr", "prev_window_end", "gap_seconds"
-    )
-
-
-def entity_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct patient ids, sorted by code point, null first."""
-    return reports.roster(read_table(spark, tables_dir, "readings", ["patient_id"]))
-
-
-# --- alerts on raw means ---------------------------------------------------
-
-
-def sustained_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Windows whose raw mean and previous raw mean both exceed 100 bpm."""
-    return raw_decisions(spark, tables_dir).where("alert").select(
-        "patient_id", "window_end", "avg_heart_rate", "prev_avg_hr"
-    )
-
-
-def sustained_alerts_adjacent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """As sustained_alerts, but only when the previous window ends 2 minutes earlier."""
-    return raw_decisions(spark, tables_dir, max_gap_seconds=120).where("alert").select(
-        "patient_id", "window_end", "avg_heart_rate", "prev_avg_hr"
-    )
-
-
-def sustained_bp_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The same rule on systolic pressure: two successive window means above 140 mmHg."""
-    rule = SYSTOLIC_RULE
-    stats = windows.window_stats(_readings(spark, tables_dir, rule.value), value=rule.value, mean_name="avg_value")
-    decided = alerts.decide(stats, value="avg_value", threshold=rule.threshold, prev_value="prev_avg_value")
-    return decided.where("alert").select("patient_id", "window_end", "avg_value", "prev_avg_value")
-
-
-def alert_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every window with its alert flag and the running alert count of its high run."""
-    return raw_decisions(spark, tables_dir).select(
-        "patient_id", "window_end", "avg_heart_rate", "alert", "alert_count"
-    )
-
-
-def alert_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Alerts rendered as the monitor prints them."""
-    return alerts.render(raw_decisions(spark, tables_dir).where("alert"))
-
-
-def window_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The full rendered decision table: one row per window, alerting or not."""
-    return alerts.render(raw_decisions(spark, tables_dir), keep=["alert_count"])
-
-
-def alerts_per_patient(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per patient: alert count, first and last alert end, longest streak."""
-    return reports.alerts_per_key(raw_decisions(spark, tables_dir))
-
-
-# --- alerts on rounded means (the historical report) -----------------------
-
-
-def batch_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Windows whose rounded mean and previous rounded mean both exceed 100."""
-    return rounded_alerts_of(_readings(spark, tables_dir))
-
-
-def alert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row: readings loaded, windows formed, alerts and distinct alerted patients."""
-    return summary_of(_readings(spark, tables_dir))
-
-
-def summary_of(readings: DataFrame) -> DataFrame:
-    """Totals of a historical alert run over any readings DataFrame."""
-    totals = windows.window_totals(readings)
-    decided = alerts.decide(totals, threshold=HEART_RATE_RULE.threshold, prev_value="prev_avg")
-    return reports.alert_totals(decided)
-
-
-def rounded_alerts_of(readings: DataFrame) -> DataFrame:
-    """Windows whose rounded mean and previous rounded mean both exceed 100."""
-    means = windows.window_mean(readings)
-    decided = alerts.decide(means, threshold=HEART_RATE_RULE.threshold, prev_value="prev_avg")
-    return decided.where("alert").select("patient_id", "window_end", "avg_heart_rate", "prev_avg")
-
-
-def report_run(readings: DataFrame, report=print) -> DataFrame:
-    """Report totals and the first high windows and alerts; return the alerts (lazy)."""
-    totals = summary_of(readings).first()
-    report(
-        f"readings loaded: {totals['readings']}, windows: {totals['windows']}, "
-        f"alerts: {totals['alerts']}, distinct patients alerted: {totals['alerted_patients']}"
-    )
-    means = windows.window_mean(readings)
-    report("first high windows (rounded mean > 100):")
-    for row in reports.preview(means.where(F.col("avg_heart_rate") > 100), 10, KEY_END).collect():
-        report(f"  {row['patient_id']} {row['window_end']} {row['avg_heart_rate']} n={row['reading_count']}")
-    alerts_df = rounded_alerts_of(readings)
-    report("first sustained alerts:")
-    for row in reports.preview(alerts_df, 20, KEY_END).collect():
-        report(f"  {row['patient_id']} {row['window_end']} {row['avg_heart_rate']} prev={row['prev_avg']}")
-    return alerts_df
-
-
 def alert_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first twenty historical alerts by patient and window end."""
     return reports.preview(batch_alerts(spark, tables_dir), 20, KEY_END)
@@ -324,8 +188,9 @@ def alert_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 def batch_sustained_alerts(spark: SparkSession, tables_dir: str, report=print) -> DataFrame:
     """The historical alert run: report totals and previews, return the alerts.
 
-    Three small actions feed the report (one aggregate row and two top-k
-    lists); the returned alerts stay lazy.
+    The readings are aggregated once into a stable window table; the
+    report's three small actions (one totals row and two top-k lists) and
+    the returned alerts all read that table.
     """
     return report_run(_readings(spark, tables_dir), report)
 
