@@ -26,6 +26,7 @@ JOBS = [
     "alert_preview",
     "rollup_alerts",
     "reading_quality_profile",
+    "device_label_agreement",
 ]
 ORDERED = {"window_mean", "entity_roster", "high_windows_preview", "alert_preview"}
 
@@ -78,3 +79,36 @@ def test_segmented_previous_equals_single_pass(spark):
     b = sorted(map(tuple, split.collect()), key=str)
     assert a == b
     assert single.where(F.col("alert")).count() > 10
+
+
+def test_label_agreement_edge_cases(spark):
+    import datetime as dt
+
+    from vitalwatch.operators import reports
+
+    # Made-up readings: one high window, one window at exactly 100, one with
+    # no heart rates, unlabelled readings, a null key and a reading without a time.
+    t = dt.datetime(2024, 1, 15, 8, 0, 0)
+    rows = [
+        (t, "A", 120, "High"),
+        (t + dt.timedelta(seconds=10), "A", 110, "Normal"),
+        (t + dt.timedelta(seconds=20), "A", 101, None),
+        (t + dt.timedelta(minutes=2), "A", 100, "High"),
+        (t + dt.timedelta(minutes=2, seconds=5), "A", 100, "Low"),
+        (t, "B", None, "High"),
+        (t, None, 130, "Normal"),
+        (None, "A", 200, "High"),
+    ]
+    df = spark.createDataFrame(rows, "timestamp timestamp, patient_id string, heart_rate int, heart_rate_alert string")
+    got = {
+        (r["patient_id"], r["window_end"].strftime("%H:%M")): (
+            r["window_high"], r["reading_count"], r["labelled"], r["label_high"], r["disagreeing"]
+        )
+        for r in reports.label_agreement(df).collect()
+    }
+    assert got == {
+        ("A", "08:02"): (True, 3, 2, 1, 1),
+        ("A", "08:04"): (False, 2, 2, 1, 1),
+        ("B", "08:02"): (False, 1, 1, 1, 1),
+        (None, "08:02"): (True, 1, 1, 0, 1),
+    }

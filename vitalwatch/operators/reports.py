@@ -85,3 +85,46 @@ def quality_profile(readings: DataFrame, columns: list[str]) -> DataFrame:
         F.count(F.when(reset, 1)).alias("reset_clock_readings"),
         (F.count(F.lit(1)) - F.count_distinct(F.struct(*columns))).alias("repeated_rows"),
     )
+
+
+# The device's own heart-rate label for a reading it considers high.
+DEVICE_HIGH_LABEL = "High"
+
+
+def label_agreement(
+    readings: DataFrame,
+    key: str = "patient_id",
+    time: str = "timestamp",
+    value: str = "heart_rate",
+    label: str = "heart_rate_alert",
+    threshold: float = 100.0,
+    width: str = "2 minutes",
+) -> DataFrame:
+    """Per key and window: how many device labels disagree with the window's verdict.
+
+    The window is high when its unrounded mean is strictly above
+    ``threshold`` (a null mean is not).  A labelled reading disagrees when
+    the window is high and its label is not ``High``, or the window is not
+    high and its label is ``High``; unlabelled readings never disagree.
+    One partially aggregated exchange on (key, window), as for the window
+    means, so a hot key spreads over all of its windows.
+    """
+    from vitalwatch.functions.rounding import is_high
+    from vitalwatch.operators.windows import window_end
+
+    counts = (
+        readings.where(F.col(time).isNotNull())
+        .groupBy(F.col(key), window_end(time, width).alias("window_end"))
+        .agg(
+            F.avg(value).alias("avg_heart_rate"),
+            F.count(F.lit(1)).alias("reading_count"),
+            F.count(label).alias("labelled"),
+            F.count(F.when(F.col(label) == DEVICE_HIGH_LABEL, 1)).alias("label_high"),
+        )
+        .withColumn("window_high", is_high(F.col("avg_heart_rate"), threshold))
+    )
+    disagreeing = F.when(F.col("window_high"), F.col("labelled") - F.col("label_high")).otherwise(F.col("label_high"))
+    return counts.select(
+        key, "window_end", "avg_heart_rate", "window_high", "reading_count", "labelled", "label_high",
+        disagreeing.alias("disagreeing"),
+    )

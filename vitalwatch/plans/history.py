@@ -215,3 +215,10 @@ def reading_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     readings = read_table(spark, tables_dir, "readings", [*READING_COLUMNS, "source_file", "received_at"])
     return reports.quality_profile(readings, READING_COLUMNS)
+
+
+def device_label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per patient window: the window's high verdict against the device's own
+    per-reading heart-rate labels, with the number of labels that disagree."""
+    readings = read_table(spark, tables_dir, "readings", ["timestamp", "patient_id", "heart_rate", "heart_rate_alert"])
+    return reports.label_agreement(readings, threshold=HEART_RATE_RULE.threshold)
