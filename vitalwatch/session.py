@@ -46,13 +46,24 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return sc.getConf().get("spark.checkpoint.dir", None)
 
 
-def build_session(master: str = "local[*]", app: str = "vitalwatch", shuffle_partitions: int = 8) -> SparkSession:
-    """A session for command-line use; clusters pass their own."""
+def build_session(master: str | None = None, app: str = "vitalwatch", shuffle_partitions: int | None = None) -> SparkSession:
+    """A session for command-line use.
+
+    Under ``spark-submit`` the master and shuffle partitions come from the
+    launcher (AQE coalesces small shuffles); only a plain ``python`` run
+    falls back to ``local[*]`` with 8 shuffle partitions.
+    """
+    from pyspark import SparkConf
+
+    launched = SparkConf()
+    builder = SparkSession.builder.appName(app)
+    if master or not launched.contains("spark.master"):
+        builder = builder.master(master or "local[*]")
+        shuffle_partitions = shuffle_partitions or 8
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = (
-        SparkSession.builder.master(master)
-        .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
+        builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
