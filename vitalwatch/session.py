@@ -50,16 +50,20 @@ def build_session(master: str | None = None, app: str = "vitalwatch", shuffle_pa
     """A session for command-line use.
 
     Under ``spark-submit`` the master and shuffle partitions come from the
-    launcher (AQE coalesces small shuffles); only a plain ``python`` run
-    falls back to ``local[*]`` with 8 shuffle partitions.
+    launcher (AQE coalesces small shuffles); a local run without a shuffle
+    partition count gets 8.
     """
-    from pyspark import SparkConf
+    from pyspark import SparkConf, SparkContext
 
+    # Start the JVM gateway first so the launcher's settings are visible.
+    SparkContext._ensure_initialized()
     launched = SparkConf()
     builder = SparkSession.builder.appName(app)
     if master or not launched.contains("spark.master"):
         builder = builder.master(master or "local[*]")
-        shuffle_partitions = shuffle_partitions or 8
+    runs_on = master or launched.get("spark.master", "local[*]")
+    if not shuffle_partitions and runs_on.startswith("local") and not launched.contains("spark.sql.shuffle.partitions"):
+        shuffle_partitions = 8
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = (
