@@ -152,7 +152,7 @@ def test_monitor_restart_resumes_without_loss_or_repeats(spark, scratch):
     assert {k for k, _ in rows} == {"RUN", "GAP", "NEAR", "TIE"}
 
 
-def _reference(means, threshold=100.0, gap=None, ends=None):
+def _alerts_one_by_one(means, threshold=100.0, gap=None, ends=None):
     prev_mean, prev_end, count, out = None, None, 0, []
     for i, m in enumerate(means):
         e = ends[i]
@@ -173,7 +173,7 @@ def _reference(means, threshold=100.0, gap=None, ends=None):
 )
 def test_step_is_independent_of_batching(means, cuts, gap, steps):
     ends = list(np.cumsum([s * 120 for s in steps[: len(means)]]))
-    want = _reference(means, gap=gap, ends=ends)
+    want = _alerts_one_by_one(means, gap=gap, ends=ends)
     bounds = sorted({c for c in cuts if c < len(means)})
     carry, got = None, []
     for lo, hi in zip([0, *bounds], [*bounds, len(means)]):
