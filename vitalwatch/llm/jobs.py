@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalwatch.llm import substrings, suffixes
+from vitalwatch.llm import simhash, substrings, suffixes
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -24,3 +24,8 @@ def suffix_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     done = suffixes.remove_repeated_strings(spark, docs)
     return done.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def simhash_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its fingerprint and the group of near duplicates it belongs to."""
+    return simhash.near_duplicates(spark, table(spark, tables_dir, "documents"))

@@ -20,7 +20,7 @@ from vitalwatch.llm.passages import Shape, covered, repeated_windows, spans_by_d
 from vitalwatch.llm.rolling import word_bounds, word_hashes
 
 WINDOW = 20
-ANCHOR_WORDS = 5
+ANCHOR_WORDS = 8
 
 
 class SuffixAutomaton:
