@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalwatch.llm import simhash, substrings, suffixes
+from vitalwatch.llm import decontaminate, simhash, substrings, suffixes
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -29,3 +29,8 @@ def suffix_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def simhash_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its fingerprint and the group of near duplicates it belongs to."""
     return simhash.near_duplicates(spark, table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the share of it they hold."""
+    return decontaminate.benchmark_leaks(spark, table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
