@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -48,15 +49,27 @@ def map_batches(frame: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatc
     return frame.mapInArrow(run, schema)
 
 
-def sampled(frame: DataFrame, key: str, label: str, per_label: int) -> DataFrame:
-    """About `per_label` rows of each label, picked by a hash of their key.
+def sampled(frame: DataFrame, label: str, rows: int, key: str = "doc_id") -> tuple[DataFrame, dict]:
+    """About `rows` labelled rows, as many of each label, and the count of each label.
 
-    The same rows are picked however the table is laid out.  The labels
-    themselves must be few: their counts pass through the driver.
+    A hash of the key picks the rows, so they are the same however the table is
+    laid out.  The labels themselves must be few: their counts pass through the
+    driver.
     """
     counts = {r[0]: r[1] for r in frame.where(F.col(label).isNotNull()).groupBy(label).count().collect()}
     if not counts:
-        return frame.limit(0)
-    share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_label / n))])
+        return frame.limit(0), counts
+    share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, rows / len(counts) / n))])
     draw = F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
-    return frame.where(F.col(label).isNotNull() & (draw < F.element_at(share, F.col(label))))
+    return frame.where(F.col(label).isNotNull() & (draw < F.element_at(share, F.col(label)))), counts
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> tuple[DataFrame, float]:
+    """Texts of about `rows` documents with a 0 or 1 label, and the log-odds of 1 among all labels.
+
+    The picked labels are few enough to send to every executor, so the texts stay
+    where they are.
+    """
+    picked, counts = sampled(labels.select("doc_id", F.col(label).alias("label")).where("label IN (0, 1)"), "label", rows)
+    odds = math.log((counts.get(1, 0) + 0.5) / (counts.get(0, 0) + 0.5))
+    return docs.select("doc_id", utf8().alias("data")).join(F.broadcast(picked), "doc_id").select("data", "label"), odds

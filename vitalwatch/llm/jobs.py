@@ -2,16 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalwatch.llm import decontaminate, simhash, substrings, suffixes
+from vitalwatch.llm import decontaminate, languages, quality, simhash, substrings, suffixes, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def held_out(parts: int, part: int) -> Column:
+    """Whether a document is kept back from learning: one part in `parts`, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == part
+
+
+def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learned from three quarters of the labelled ones."""
+    docs, kept_back = table(spark, tables_dir, "documents"), held_out(4, 2)
+    model = languages.fit_languages(spark, docs.where(~kept_back))
+    found = languages.predict_languages(spark, docs.select("doc_id", "text"), model)
+    return found.select("doc_id", kept_back.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from four fifths of the labels."""
+    docs, kept_back = table(spark, tables_dir, "documents").select("doc_id", "text"), held_out(5, 0)
+    model = toxicity.fit_toxicity(spark, docs, table(spark, tables_dir, "labels").where(~kept_back))
+    found = toxicity.score_toxicity(spark, docs, model)
+    return found.select("doc_id", kept_back.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from two thirds of the labels."""
+    docs, kept_back = table(spark, tables_dir, "documents").select("doc_id", "text"), held_out(3, 1)
+    model = quality.fit_quality(spark, docs, table(spark, tables_dir, "labels").where(~kept_back))
+    found = quality.score_quality(spark, docs, model)
+    return found.select("doc_id", kept_back.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, how many words repeat a 20-word passage, and a digest of the rest."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
