@@ -1,7 +1,8 @@
 """Toxicity scores: logistic regression by FTRL-proximal over hashed word features.
 
 Features are the words, word pairs and pairs with one word between them that a
-text holds.  Every coordinate has its own learning rate, and the L1 penalty keeps
+text holds, and the beginnings of its longer words, which inflected and compound
+words share.  Every coordinate has its own learning rate, and the L1 penalty keeps
 most weights at exactly zero, so that what is sent to the executors is small.
 """
 
@@ -12,26 +13,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalwatch.llm.frames import labelled_texts, map_batches, prepared, utf8
-from vitalwatch.llm.rolling import LOOSE_BREAKS, mix, word_hashes
+from vitalwatch.llm.rolling import BYTE_VALUES, LOOSE_BREAKS, mix, prefix_hash, stretch_hash, word_bounds
 
 #: Most labelled documents the model learns from.
 EXAMPLES = 8_000
 FEATURE_BITS = 20
 PASSES = 3
+#: Bytes of the word beginnings that are features.
+STEMS = (4, 6, 8)
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 
 def features(text: bytes) -> np.ndarray:
     """Distinct hashed features of a whole text; case and punctuation do not matter."""
-    words = word_hashes(_LOWER[np.frombuffer(text, np.uint8)], LOOSE_BREAKS)
+    data = _LOWER[np.frombuffer(text, np.uint8)]
+    starts, ends = word_bounds(data, LOOSE_BREAKS)
+    if not len(starts):
+        return np.empty(0, np.int32)
+    prefix = prefix_hash(BYTE_VALUES[data])
+    words = mix(stretch_hash(prefix, starts, ends))
     pairs = [mix(words[:-gap] * np.uint64(2 * gap + 1) + words[gap:]) for gap in (1, 2)]
-    return np.unique(np.concatenate([words, *pairs]) >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
+    long = [(size, starts[ends - starts > size]) for size in STEMS]
+    stems = [mix(stretch_hash(prefix, at, at + size) + np.uint64(size)) for size, at in long]
+    return np.unique(np.concatenate([words, *pairs, *stems]) >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
 
 
 class Ftrl:
     """Follow-the-regularised-leader with per-coordinate rates."""
 
-    def __init__(self, alpha: float = 0.3, beta: float = 1.0, l1: float = 2.0, l2: float = 1.0) -> None:
+    def __init__(self, alpha: float = 0.6, beta: float = 1.0, l1: float = 8.0, l2: float = 1.0) -> None:
         self.alpha, self.beta, self.l1, self.l2 = alpha, beta, l1, l2
         self.z, self.n = np.zeros((2, (1 << FEATURE_BITS) + 1))
 
