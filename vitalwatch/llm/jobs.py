@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalwatch.llm import decontaminate, languages, quality, simhash, substrings, suffixes, toxicity
+from vitalwatch.llm import decontaminate, languages, quality, rules, simhash, substrings, suffixes, toxicity, warc
+from vitalwatch.session import scratch_dir
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -63,3 +64,18 @@ def simhash_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the share of it they hold."""
     return decontaminate.benchmark_leaks(spark, table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def warc_revisits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages written to archives that store each payload once, as the archives then read."""
+    pages = table(spark, tables_dir, "pages")
+    path = scratch_dir(spark, "archives")
+    warc.write_archives(spark, pages, path)
+    found = warc.read_archives(spark, path, pages.schema["page_id"].dataType.simpleString())
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of each document and whether it keeps to what is usual for its kind."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
+    return rules.apply_rules(spark, docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
