@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalwatch.llm import decontaminate, languages, quality, rules, simhash, substrings, suffixes, toxicity, warc
+from vitalwatch.llm import decontaminate, languages, packing, quality, rules, simhash, substrings, suffixes, toxicity, warc
 from vitalwatch.session import scratch_dir
 
 
@@ -79,3 +81,9 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics of each document and whether it keeps to what is usual for its kind."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
     return rules.apply_rules(spark, docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack(spark, table(spark, tables_dir, "documents").select("doc_id", "text"), tokenizer)

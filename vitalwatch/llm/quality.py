@@ -20,7 +20,7 @@ from vitalwatch.llm.rolling import BYTE_VALUES, gram_hash, mix, prefix_hash, str
 #: Most labelled documents the model is fitted on.
 EXAMPLES = 10_000
 #: Weight of the pooled covariance in each class's own.
-SHRINKAGE = 0.1
+SHRINKAGE = 0.3
 
 _UPPER, _LOWER, _DIGIT, _POINT, _SYMBOL, _OTHER = range(6)
 _KINDS = np.full(256, _OTHER, np.uint8)

@@ -141,6 +141,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = SHINGLE
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """The documents that name their component: one per group of near duplicates."""
+    """One document of each group of near duplicates: the one with the smallest doc_id.
+
+    Of rows that repeat a doc_id, one stays.  Rows without a doc_id all stay.
+    """
     kept = near_duplicates(spark, docs, shingle, radius).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL"))
