@@ -153,7 +153,8 @@ def repeated_windows(
     """
     key, place = ["anchor", "content"], F.struct("doc_id", "start")
     table = stretch_table(docs, shape)
-    again = table.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Written first, so that the join can split an anchor that a large part of the rows shares.
+    again = stored(table.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
     shared = stored(table.join(again, "anchor", "left_semi"), "shared-stretches")
     contents = stored(
         shared.groupBy(*key).agg(F.min(place).alias("first"), F.count("*").alias("copies"), F.first("windows").alias("windows")),
@@ -165,7 +166,7 @@ def repeated_windows(
         copies = copies.where(place != F.col("first"))
     whole = copies.select("doc_id", "start", "windows")
 
-    mixed = contents.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1")
+    mixed = stored(contents.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1"), "mixed-anchors")
     wanted = contents.join(mixed, "anchor").select("anchor", "contents", F.col("first.doc_id").alias("doc_id"), F.col("first.start").alias("start"), "windows")
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, start int, windows int"
