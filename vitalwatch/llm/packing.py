@@ -10,6 +10,7 @@ rank among the pieces of the same length.
 
 from __future__ import annotations
 
+import os
 import sys
 import zlib
 from dataclasses import dataclass
@@ -24,7 +25,7 @@ from vitalwatch.llm.frames import map_batches, prepared, stored, utf8
 WINDOW = 2048
 END_ID = 1
 #: Words whose ids a Python worker remembers.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 700_000
 #: Pieces of one length that a single task numbers.
 RANKED = 200_000
 _ROUNDS, _STEPS = 12, 150
@@ -47,8 +48,10 @@ class WordTokenizer:
         self.marked = re.compile(rb"([A-Za-z\x80-\xff]*[A-Za-z])([!-&(-/:-@\[-`{-~]+)").fullmatch
 
     def _encode(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        self.known.update((w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(words, found))
+        for at in range(0, len(words), 4096):  # what the tokenizer returns takes far more room than the ids
+            some = words[at : at + 4096]
+            found = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+            self.known.update((w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(some, found))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Little-endian 32-bit ids of each UTF-8 text."""
@@ -67,6 +70,7 @@ def _tokenizer(path: str) -> WordTokenizer:
     """The tokenizer of this Python process; it outlives a task when Spark reuses the process."""
     held = sys.__dict__.setdefault("_word_tokenizers", {})
     if path not in held:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         held[path] = WordTokenizer(path)
     return held[path]
 
