@@ -8,6 +8,7 @@ from vitalwatch.plans import history
 from vitalwatch.plans.oracles import reference_sql
 
 JOBS = [
+    "sustained_low_spo2_alerts",
     "window_stats",
     "window_mean",
     "vital_window_stats",

@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_dir
-from vitalwatch.plans import ingest
+from vitalwatch.plans import history, ingest
 from vitalwatch.plans.oracles import reference_sql
 from vitalwatch.sources import csv_feed
 
@@ -72,3 +72,19 @@ def test_folder_of_files_reads_like_lines(spark, scratch):
         ("gw00/a.csv", 2, "P001"),
         ("gw00/a.csv", 4, "P002"),
     ]
+
+
+def test_a_line_cut_off_inside_quotes_keeps_its_last_field_whole(spark):
+    # Lines made up for the test.
+    lines = ['a,"b, c', 'a,"b ""c"", d', '"a, b",c', 'a,"b"x,c', 'a,"']
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    got = [r[0] for r in df.orderBy("i").select(csv_feed.split_fields(df.line)).collect()]
+    assert got == [["a", "b, c"], ["a", 'b "c", d'], ["a, b", "c"], ["a", '"b"x', "c"], ["a", ""]]
+
+
+def test_feeds_without_rows(spark, scratch):
+    header = spark.createDataFrame([("f", 1, "timestamp,patient_id", None)], "source_file string, line_no int, line string, received_at timestamp")
+    header.write.parquet(f"{scratch}/feed_lines.parquet")
+    assert ingest.validate_feed_lines(spark, scratch, report=lambda _: None).count() == 0
+    spark.read.parquet(f"{data_dir('sf0.001')}/readings.parquet").limit(0).write.parquet(f"{scratch}/readings.parquet")
+    assert tuple(history.alert_summary(spark, scratch).first()) == (0, 0, 0, 0)

@@ -1,8 +1,11 @@
 """Streaming windows and the stateful detector on hand-built inputs."""
 
 import os
+import time
 
 import numpy as np
+import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -220,3 +223,34 @@ def test_monitor_prints_untruncated_alerts(spark, scratch, capfd):
         "sustained over 2 windows, window ending 2024-01-15 08:04:00"
     ) in printed
     assert len(monitor.read_alerts(spark, out).collect()) == 6
+
+
+@pytest.mark.parametrize("layout", ["gw{}/f{}.parquet", "source_file=gw{}%2Ff{}.parquet/part-0.parquet"])
+def test_files_in_subfolders_are_read_once_with_their_names(spark, scratch, layout):
+    flat = os.path.join(scratch, "flat")
+    write_files(flat, _split(edge_rows(), 4))
+    folder = os.path.join(scratch, "in")
+    for i, name in enumerate(sorted(f for f in os.listdir(flat) if f.endswith(".parquet"))):
+        target = os.path.join(folder, layout.format(i % 2, i))
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        table = pq.read_table(os.path.join(flat, name))
+        pq.write_table(table.drop_columns(["source_file"]), target)
+    stream = sources.watch_readings(spark, folder).select("source_file")
+    writer = stream.writeStream.foreachBatch(sinks.batch_files(os.path.join(scratch, "out"), fmt="parquet"))
+    monitor.wait_for([NOW(writer.option("checkpointLocation", os.path.join(scratch, "ckpt"))).start()], 120)
+    found = spark.read.parquet(os.path.join(scratch, "out"))
+    assert {r[0] for r in found.select("source_file").distinct().collect()} == {f"gw{i % 2}/f{i}.parquet" for i in range(4)}
+    assert found.count() == len(edge_rows())
+
+
+def test_waiting_for_a_stalled_query_raises(spark, scratch):
+    write_files(os.path.join(scratch, "in"), _split(edge_rows(), 2))
+    stream = sources.watch_readings(spark, os.path.join(scratch, "in"))
+    writer = stream.writeStream.foreachBatch(lambda batch, n: time.sleep(30)).option("checkpointLocation", os.path.join(scratch, "ckpt"))
+    with pytest.raises(TimeoutError):
+        monitor.wait_for([NOW(writer).start()], 2)
+
+
+def test_console_says_when_a_batch_has_more_rows_than_shown(spark, scratch, capfd):
+    sinks.batch_files(scratch, console_rows=20)(spark.range(25), 7)
+    assert f"25 rows in this batch, 20 shown; all of them are in {scratch}/batch_id=7" in capfd.readouterr().out

@@ -35,7 +35,7 @@ def alert_totals(decided: DataFrame, key: str = "patient_id") -> DataFrame:
         F.count(F.when(alert, F.lit(1))).cast("long").alias("alerts"),
         (
             F.count_distinct(F.when(alert, F.col(key)))
-            + F.max(F.when(alert & F.col(key).isNull(), F.lit(1)).otherwise(F.lit(0)))
+            + F.coalesce(F.max(F.when(alert & F.col(key).isNull(), F.lit(1)).otherwise(F.lit(0))), F.lit(0))
         )
         .cast("long")
         .alias("alerted_patients"),

@@ -103,6 +103,17 @@ def sustained_bp_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decided.where("alert").select("patient_id", "window_end", "avg_value", "prev_avg_value")
 
 
+def sustained_low_spo2_alerts(spark: SparkSession, tables_dir: str, floor: float = 90.0) -> DataFrame:
+    """Desaturation: two successive window means of oxygen saturation below ``floor`` percent."""
+    readings = read_table(spark, tables_dir, "oximeter_readings", ["timestamp", "patient_id", "spo2"])
+    # Below a floor is above it once both change sign.
+    below = windows.window_stats(readings.withColumn("spo2", -F.col("spo2")), value="spo2", mean_name="below")
+    decided = alerts.decide(below, value="below", threshold=-floor, prev_value="prev_below")
+    return decided.where("alert").select(
+        "patient_id", "window_end", (-F.col("below")).alias("avg_spo2"), (-F.col("prev_below")).alias("prev_avg_spo2")
+    )
+
+
 def alert_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every window with its alert flag and the running alert count of its high run."""
     return raw_decisions(spark, tables_dir).select(

@@ -31,10 +31,11 @@ from pyspark.sql import functions as F
 from vitalwatch.schemas import INTEGER_COLUMNS, READING_COLUMNS, READING_SCHEMA
 from vitalwatch.session import configure
 
-# One field: a quoted field that ends at a comma or the end of the line, or
+# One field: a quoted field that ends at a comma or the end of the line (where
+# a line cut off inside quotes ends too), or
 # any run of non-commas.  The lookbehind anchors every field just after a
 # comma (or at the start), so empty fields are kept in place.
-FIELD_PATTERN = r'(?<=^|,)("(?:[^"]++|"")*+"(?=,|$)|[^,]*+)'
+FIELD_PATTERN = r'(?<=^|,)("(?:[^"]++|"")*+(?:"(?=,|$)|$)|[^,]*+)'
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$"
@@ -49,9 +50,11 @@ def split_fields(line: Column) -> Column:
     raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
+        cut_off = f.rlike('^"(?:[^"]|"")*+$')
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-        inner = F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"')
-        return F.when(quoted, inner).otherwise(f)
+        size = F.length(f) - F.when(cut_off, 1).otherwise(2)
+        inner = F.regexp_replace(f.substr(F.lit(2), size), '""', '"')
+        return F.when(quoted | cut_off, inner).otherwise(f)
 
     return F.transform(raw, unquote)
 
@@ -164,6 +167,15 @@ def relative_name(path: Column, base: str) -> Column:
     return F.regexp_replace(F.regexp_replace(path, "^[a-z]+:", ""), "^/*" + _escape(folder.lstrip("/")) + "/", "")
 
 
+def source_name(path: Column, base: str) -> Column:
+    """The delivered file's name: its ``source_file=`` folder, or its path under ``base``."""
+    relative = relative_name(path, base)
+    folder = F.regexp_extract(relative, "(?:^|/)source_file=([^/]+)/", 1)
+    # The path of a file is encoded once more than the folder's name.
+    named = F.url_decode(F.replace(F.replace(folder, F.lit("%25"), F.lit("%")), F.lit("+"), F.lit("%2B")))
+    return F.when(folder != "", named).otherwise(relative)
+
+
 def _escape(text: str) -> str:
     return "".join("\\" + c if not c.isalnum() and c != "/" else c for c in text)
 

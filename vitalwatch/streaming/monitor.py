@@ -17,6 +17,7 @@ or repeated.
 from __future__ import annotations
 
 import os
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,28 @@ from vitalwatch.session import configure_streaming
 from vitalwatch.streaming import detector, sinks, sources, windows
 
 
+def wait_for(queries: list, stall_s: float | None = None) -> None:
+    """Return when every query has ended, and never before.
+
+    A query's failure is raised.  With ``stall_s``, a query that finishes no
+    micro-batch for that long is stopped and raises TimeoutError, so that
+    unfinished output is not taken for the whole.
+    """
+    for query in queries:
+        seen, since = None, time.monotonic()
+        while not query.awaitTermination(1):
+            progress = query.lastProgress
+            now = progress and (progress["batchId"], progress["timestamp"])
+            if now != seen:
+                seen, since = now, time.monotonic()
+            elif stall_s is not None and time.monotonic() - since >= stall_s:
+                for other in queries:
+                    other.stop()
+                raise TimeoutError(f"streaming query {query.name} finished no micro-batch in {stall_s} s")
+        if query.exception() is not None:
+            raise query.exception()
+
+
 @dataclass
 class Monitor:
     """Handles of a started monitor."""
@@ -35,11 +58,9 @@ class Monitor:
     queries: list
     output_dir: str
 
-    def wait(self, timeout_s: float | None = None) -> None:
-        for q in self.queries:
-            q.awaitTermination(timeout_s)
-            if q.exception() is not None:
-                raise q.exception()
+    def wait(self, stall_s: float | None = None) -> None:
+        """Return when all queries have ended; see ``wait_for``."""
+        wait_for(self.queries, stall_s)
 
     def stop(self) -> None:
         for q in self.queries:
@@ -87,8 +108,15 @@ def start_monitor(
     available_now: bool = False,
     processing_time: str | None = None,
     rule: AlertRule = HEART_RATE_RULE,
+    idle_timeout_ms: int | None = None,
+    clock: str = "event",
+    alert_rows: int = 20,
 ) -> Monitor:
-    """Start the monitor's queries and return their handles."""
+    """Start the monitor's queries and return their handles.
+
+    ``idle_timeout_ms`` forgets patients who are silent for that long (see
+    ``alert_decisions``); up to ``alert_rows`` alerts of a micro-batch are printed.
+    """
     configure_streaming(spark)
     trig = trigger_of(available_now, processing_time)
     readings = read_input(spark, input_dir, files_per_batch, input_format)
@@ -104,10 +132,10 @@ def start_monitor(
         sinks.windows_to_files(closed, os.path.join(output_dir, "windows"), os.path.join(checkpoint_dir, "windows"),
                                name="closed_windows", trigger=trig)
     )
-    alerts = render(alert_decisions(readings, rule).where(F.col("alert")))
+    alerts = render(alert_decisions(readings, rule, idle_timeout_ms, clock).where(F.col("alert")))
     writer = (
         alerts.writeStream.outputMode("append")
-        .foreachBatch(sinks.batch_files(os.path.join(output_dir, "alerts"), 20 if console else None, title="alerts"))
+        .foreachBatch(sinks.batch_files(os.path.join(output_dir, "alerts"), alert_rows if console else None, title="alerts"))
         .option("checkpointLocation", os.path.join(checkpoint_dir, "alerts"))
         .queryName("sustained_alerts")
     )
@@ -122,35 +150,6 @@ def read_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
-def main(argv: list[str] | None = None) -> None:
-    """``python -m vitalwatch.streaming.monitor INPUT OUTPUT CHECKPOINT [--csv]``"""
-    import argparse
-
-    from vitalwatch.session import build_session
-
-    p = argparse.ArgumentParser(description="Live vital-sign monitor")
-    p.add_argument("input_dir")
-    p.add_argument("output_dir")
-    p.add_argument("checkpoint_dir")
-    p.add_argument("--csv", action="store_true", help="input files are delivered CSV")
-    p.add_argument("--files-per-batch", type=int, default=1)
-    p.add_argument("--once", action="store_true", help="process what is there, then stop")
-    args = p.parse_args(argv)
-    spark = build_session()
-    mon = start_monitor(spark, args.input_dir, args.output_dir, args.checkpoint_dir, args.files_per_batch,
-                        "feed_csv" if args.csv else "parquet", available_now=args.once)
-    for q in spark.streams.active:
-        print("running:", q.name)
-    if args.once:
-        mon.wait()
-    else:
-        spark.streams.awaitAnyTermination()
-
-
-if __name__ == "__main__":
-    main()
-
-
 def start_running_windows(readings: DataFrame, out_dir: str, checkpoint_dir: str, rule: AlertRule = HEART_RATE_RULE,
                           console_rows: int | None = 25, trigger=None):
     """Running window summaries in update mode: each micro-batch's changed windows are
@@ -204,3 +203,36 @@ def start_two_stage(
         )
         queries.append((trigger(writer) if trigger else writer).start())
     return queries
+
+
+def main(argv: list[str] | None = None) -> None:
+    """``python -m vitalwatch.streaming.monitor INPUT OUTPUT CHECKPOINT [--csv]``"""
+    import argparse
+
+    from vitalwatch.session import build_session
+
+    p = argparse.ArgumentParser(description="Live vital-sign monitor")
+    p.add_argument("input_dir")
+    p.add_argument("output_dir")
+    p.add_argument("checkpoint_dir")
+    p.add_argument("--csv", action="store_true", help="input files are delivered CSV")
+    p.add_argument("--files-per-batch", type=int, default=1)
+    p.add_argument("--once", action="store_true", help="process what is there, then stop")
+    p.add_argument("--forget-after-minutes", type=float, help="forget patients who are silent for this long (default: never)")
+    p.add_argument("--alert-rows", type=int, default=20, help="alerts printed per micro-batch")
+    args = p.parse_args(argv)
+    spark = build_session()
+    mon = start_monitor(spark, args.input_dir, args.output_dir, args.checkpoint_dir, args.files_per_batch,
+                        "feed_csv" if args.csv else "parquet", available_now=args.once,
+                        idle_timeout_ms=args.forget_after_minutes and round(args.forget_after_minutes * 60_000),
+                        alert_rows=args.alert_rows)
+    for q in spark.streams.active:
+        print("running:", q.name)
+    if args.once:
+        mon.wait()
+    else:
+        spark.streams.awaitAnyTermination()
+
+
+if __name__ == "__main__":
+    main()

@@ -20,26 +20,36 @@ from pyspark.sql.utils import AnalysisException
 from vitalwatch.schemas import RENDERED_SCHEMA, WINDOW_SCHEMA
 
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
-_CSV = {"header": "true", "escape": '"', "timestampFormat": CSV_TIME_FORMAT,
-        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# One set of options for writers and readers of window and alert files.
+CSV_OPTIONS = {"header": "true", "escape": '"', "timestampFormat": CSV_TIME_FORMAT,
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
 
 
 def batch_files(out_dir: str, console_rows: int | None = None, fmt: str = "csv", title: str | None = None):
     """A ``foreachBatch`` function: print up to ``console_rows`` rows and write the
-    batch to ``out_dir/batch_id=<n>`` when it is not empty."""
+    batch to ``out_dir/batch_id=<n>`` when it is not empty.
+
+    A batch with more rows than are shown says how many and where they are."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if kept.isEmpty():
                 return
+            target = os.path.join(out_dir, f"batch_id={batch_id}")
             if console_rows:
                 print(f"-------- {title or 'batch'} {batch_id} --------")
                 kept.show(console_rows, truncate=False)
-            target = os.path.join(out_dir, f"batch_id={batch_id}")
+                if (rows := kept.count()) > console_rows:
+                    print(f"{rows} rows in this batch, {console_rows} shown; all of them are in {target}")
             writer = kept.write.mode("overwrite")
             if fmt == "csv":
-                writer.options(**_CSV).csv(target)
+                writer.options(**CSV_OPTIONS).csv(target)
             else:
                 writer.format(fmt).save(target)
         finally:
@@ -52,9 +62,11 @@ def read_batch_files(spark: SparkSession, out_dir: str, schema=RENDERED_SCHEMA,
     """Everything written by ``batch_files``, with its ``batch_id``; empty before the first write."""
     try:
         if fmt == "csv":
-            return spark.read.schema(schema).options(**_CSV).option("multiLine", "true").csv(out_dir)
+            return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(out_dir)
         return spark.read.format(fmt).load(out_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return spark.createDataFrame([], StructType([*schema.fields, StructField("batch_id", LongType(), True)]))
 
 
@@ -63,7 +75,7 @@ def windows_to_files(windows: DataFrame, out_dir: str, checkpoint: str, name: st
     writer = (
         windows.writeStream.outputMode("append")
         .format("csv")
-        .options(**_CSV)
+        .options(**CSV_OPTIONS)
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint)
     )
@@ -73,7 +85,7 @@ def windows_to_files(windows: DataFrame, out_dir: str, checkpoint: str, name: st
 
 
 def read_window_files(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(WINDOW_SCHEMA).options(**_CSV).csv(out_dir)
+    return spark.read.schema(WINDOW_SCHEMA).options(**CSV_OPTIONS).csv(out_dir)
 
 
 def console(stream: DataFrame, checkpoint: str, mode: str = "append", rows: int = 20, name: str | None = None, trigger=None):

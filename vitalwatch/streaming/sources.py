@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from vitalwatch.schemas import READING_SCHEMA, WINDOW_SCHEMA
 from vitalwatch.session import configure_streaming
 from vitalwatch.sources import csv_feed
+from vitalwatch.streaming.sinks import CSV_OPTIONS
 
 # Typed reading files carry the ten columns and the name of the delivered file.
 STREAM_READING_SCHEMA = StructType([*READING_SCHEMA.fields, StructField("source_file", StringType(), True)])
@@ -26,6 +27,8 @@ def _reader(spark: SparkSession, files_per_batch: int):
     return (
         spark.readStream.option("maxFilesPerTrigger", str(files_per_batch))
         .option("latestFirst", "false")
+        # Gateways deliver into subfolders of their own.
+        .option("recursiveFileLookup", "true")
         # Staged backfills may carry old modification times; never skip them.
         .option("maxFileAge", "36500d")
     )
@@ -34,12 +37,20 @@ def _reader(spark: SparkSession, files_per_batch: int):
 def watch_readings(
     spark: SparkSession, folder: str, files_per_batch: int = 1, fmt: str = "parquet", schema=STREAM_READING_SCHEMA
 ) -> DataFrame:
-    """Typed readings from a folder of Parquet (or header CSV) files."""
+    """Typed readings from a folder of Parquet (or header CSV) files, subfolders included.
+
+    Files without a ``source_file`` column get their own name there: that of a
+    ``source_file=`` folder, or else the path under ``folder``.
+    """
     configure_streaming(spark)
     reader = _reader(spark, files_per_batch).schema(schema)
     if fmt == "csv":
         reader = reader.option("header", "true").option("escape", '"')
-    return reader.format(fmt).load(folder)
+    files = reader.format(fmt).load(folder)
+    if "source_file" not in files.columns:
+        return files
+    name = csv_feed.source_name(F.col("_metadata.file_path"), folder)
+    return files.withColumn("source_file", F.coalesce("source_file", name))
 
 
 def watch_feed_csv(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -51,9 +62,8 @@ def watch_feed_csv(spark: SparkSession, folder: str, files_per_batch: int = 1) -
     is laid out that way.
     """
     configure_streaming(spark)
-    files = _reader(spark, files_per_batch).option("recursiveFileLookup", "false").text(folder, wholetext=True)
-    if "source_file" not in files.columns:
-        files = files.withColumn("source_file", csv_feed.relative_name(F.col("_metadata.file_path"), folder))
+    files = _reader(spark, files_per_batch).text(folder, wholetext=True)
+    files = files.withColumn("source_file", csv_feed.source_name(F.col("_metadata.file_path"), folder))
     return csv_feed.parse_lines(csv_feed.file_lines(files))
 
 
@@ -66,5 +76,5 @@ def watch_windows(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     if fmt == "csv":
-        reader = reader.option("header", "true").option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+        reader = reader.options(**CSV_OPTIONS)
     return reader.format(fmt).load(folder)
