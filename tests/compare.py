@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["readings", "feed_lines", "patient_records", "window_rollups", "workbook_files"]
+TABLES = ["readings", "feed_lines", "patient_records", "window_rollups", "oximeter_readings", "workbook_files"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
