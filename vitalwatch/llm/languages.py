@@ -56,15 +56,18 @@ class LanguageModel:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, rows: np.ndarray, names: list[str], landmarks: int = LANDMARKS) -> LanguageModel:
+    def fit(cls, packed: np.ndarray, names: list[str], landmarks: int = LANDMARKS) -> LanguageModel:
+        """Learn from presence vectors, eight to a byte, and the language of each."""
         known = sorted(set(names))
         targets = np.where(np.array(names)[:, None] == np.array(known), 1.0, -1.0)
-        marks = _unit(rows[np.random.default_rng(0).permutation(len(rows))[:landmarks]])
+        marks = _unit(np.unpackbits(packed[np.random.default_rng(0).permutation(len(packed))[:landmarks]], axis=1))
         values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
         good = values > 1e-6 * values[-1]
         root = vectors[:, good] / np.sqrt(values[good])
-        mapped = (_unit(rows) @ marks.T) @ root
-        ridge = np.linalg.solve(mapped.T @ mapped + RIDGE * len(rows) / landmarks * np.eye(mapped.shape[1]), mapped.T @ targets)
+        # In blocks: unpacked, all of the vectors would take gigabytes.
+        blocks = (packed[at : at + 256] for at in range(0, len(packed), 256))
+        mapped = np.concatenate([_unit(np.unpackbits(b, axis=1)) @ marks.T for b in blocks]) @ root
+        ridge = np.linalg.solve(mapped.T @ mapped + RIDGE * len(packed) / landmarks * np.eye(mapped.shape[1]), mapped.T @ targets)
         # The product of landmarks and coefficients is the same for every text, so it is taken once.
         return cls(known, (marks.T @ (root @ ridge)).astype(np.float32))
 
@@ -89,8 +92,8 @@ def fit_languages(spark: SparkSession, docs: DataFrame, label: str = "lang", exa
     found = map_batches(picked.select(letters().alias("letters"), "label"), work, "held binary, label string").toArrow()
     if not found.num_rows:
         return LanguageModel([UNKNOWN], np.zeros((1 << GRAM_BITS, 1), np.float32))
-    rows = np.array([np.unpackbits(np.frombuffer(x, np.uint8)) for x in found["held"].to_pylist()])
-    return LanguageModel.fit(rows, found["label"].to_pylist())
+    packed = np.array([np.frombuffer(x, np.uint8) for x in found["held"].to_pylist()])
+    return LanguageModel.fit(packed, found["label"].to_pylist())
 
 
 def predict_languages(spark: SparkSession, docs: DataFrame, model: LanguageModel) -> DataFrame:
