@@ -10,7 +10,6 @@ from __future__ import annotations
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C15
-_MASK = (1 << 64) - 1
 #: One random 64-bit value per byte, the same in every process.
 BYTE_VALUES = np.random.default_rng(20240115).integers(1, 1 << 63, 256, dtype=np.uint64)
 #: Bytes that separate words: space, and tab to carriage return.
