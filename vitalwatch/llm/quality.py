@@ -8,11 +8,13 @@ worked out once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitalwatch.llm.frames import labelled_texts, map_batches, prepared, utf8
 from vitalwatch.llm.rolling import BYTE_VALUES, gram_hash, mix, prefix_hash, stretch_hash, word_bounds
@@ -102,14 +104,12 @@ def score_quality(spark: SparkSession, docs: DataFrame, model: Discriminant | fl
     like any other; repeated rows get equal scores.
     """
     prepared(spark)
-    names = [c for c in docs.columns if c != "score"]
+    if isinstance(model, float):
+        return docs.drop("score").withColumn("score", F.lit(model))
 
-    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        if isinstance(model, float):
-            scores = np.full(batch.num_rows, model)
-        else:
-            scores = model.score(np.array([statistics(x.as_py()) for x in batch.column(len(names))]))
-        return pa.record_batch([*batch.columns[: len(names)], pa.array(scores)], names=[*names, "score"])
-
-    kinds = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in names)
-    return map_batches(docs.select(*names, utf8().alias("__data")), work, f"{kinds}, score double")
+    def probability(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in texts:
+            rows = np.array([statistics(x.as_py()) for x in batch])
+            yield pa.array(model.score(rows) if len(rows) else [], pa.float64())
+
+    return docs.drop("score").withColumn("score", F.arrow_udf(probability, "double")(utf8()))

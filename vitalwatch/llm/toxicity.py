@@ -8,9 +8,12 @@ most weights at exactly zero, so that what is sent to the executors is small.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitalwatch.llm.frames import labelled_texts, map_batches, prepared, utf8
 from vitalwatch.llm.rolling import BYTE_VALUES, LOOSE_BREAKS, mix, prefix_hash, stretch_hash, word_bounds
@@ -90,14 +93,13 @@ def score_toxicity(spark: SparkSession, docs: DataFrame, model: tuple[np.ndarray
     gets the score of the intercept; repeated rows get equal scores.
     """
     prepared(spark)
-    names = [c for c in docs.columns if c != "score"]
     used, weights, intercept = model
 
-    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def probability(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         dense = np.zeros(1 << FEATURE_BITS)
         dense[used] = weights
-        sums = np.array([dense[features(x.as_py())].sum() for x in batch.column(len(names))])
-        return pa.record_batch([*batch.columns[: len(names)], pa.array(1 / (1 + np.exp(-np.clip(sums + intercept, -50, 50))))], names=[*names, "score"])
+        for batch in texts:
+            sums = np.array([dense[features(x.as_py())].sum() for x in batch])
+            yield pa.array(1 / (1 + np.exp(-np.clip(sums + intercept, -50, 50))), pa.float64())
 
-    kinds = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in names)
-    return map_batches(docs.select(*names, utf8().alias("__data")), work, f"{kinds}, score double")
+    return docs.drop("score").withColumn("score", F.arrow_udf(probability, "double")(utf8()))
