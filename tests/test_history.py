@@ -28,6 +28,7 @@ JOBS = [
     "rollup_alerts",
     "reading_quality_profile",
     "device_label_agreement",
+    "tachycardia_episodes",
 ]
 ORDERED = {"window_mean", "entity_roster", "high_windows_preview", "alert_preview"}
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalwatch.operators import alerts, reports, windows
+from vitalwatch.operators import alerts, episodes, reports, windows
 from vitalwatch.schemas import HEART_RATE_RULE, SYSTOLIC_RULE
 from vitalwatch.sources.tables import read_table
 
@@ -233,3 +233,9 @@ def device_label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     per-reading heart-rate labels, with the number of labels that disagree."""
     readings = read_table(spark, tables_dir, "readings", ["timestamp", "patient_id", "heart_rate", "heart_rate_alert"])
     return reports.label_agreement(readings, threshold=HEART_RATE_RULE.threshold)
+
+
+def tachycardia_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sustained high heart rate as one row: when, how high, and oxygen, falls and disease meanwhile."""
+    columns = ["timestamp", "patient_id", "heart_rate", "spo2", "fall_detection", "predicted_disease"]
+    return episodes.tachycardia_episodes(read_table(spark, tables_dir, "readings", columns), HEART_RATE_RULE.threshold)
