@@ -9,6 +9,7 @@ import xxhash
 
 from tests.llm.texts import SCHEMA, by_id, odd_corpus
 from vitalwatch.llm import passages, simhash, substrings, suffixes
+from vitalwatch.llm.components import connected_components
 from vitalwatch.llm.rolling import word_hashes
 
 
@@ -131,6 +132,25 @@ def test_dense_fingerprints_link_across_tiles():
     assert len(set(label)) == 40
 
 
+@pytest.mark.parametrize("radius", [1, 2, 3])
+def test_crowded_groups_give_the_same_components(spark, radius):
+    """Groups with too many fingerprints for one task are linked by an aggregation."""
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 1 << 63, 10, dtype=np.uint64) * np.uint64(2)
+    flips = rng.integers(0, 2, (120, 3), dtype=np.uint64) << rng.integers(0, 64, (120, 3), dtype=np.uint64)
+    prints = np.unique(base[rng.integers(0, 10, 120)] ^ np.bitwise_xor.reduce(flips, 1))
+    nodes = spark.createDataFrame(list(enumerate(prints.view(np.int64).tolist())), "node long, print long")
+
+    def moved(limit):
+        return {r.node: r.component for r in connected_components(simhash.near_links(nodes, radius, limit)).collect() if r.node != r.component}
+
+    root = np.arange(len(prints))
+    near = np.bitwise_count(prints[:, None] ^ prints) <= radius
+    for _ in root:
+        root = np.where(near, root, len(root)).min(1)
+    assert moved(0) == moved(10**6) == {i: r for i, r in enumerate(root.tolist()) if i != r} != {}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert substrings.remove_repeated_passages(spark, empty).count() == 0

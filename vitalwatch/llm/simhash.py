@@ -5,6 +5,9 @@ fingerprints are merged first and the rest are grouped by each choice of agreein
 blocks.  Inside the groups the comparison is exact: tiles of fingerprints, sorted
 by bit count, are compared by exclusive-or, and tile pairs whose bit counts
 differ by more than the radius are skipped.
+
+Groups with more fingerprints than one task should compare are linked through the
+fingerprints between their members instead, as one more aggregation.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ SHINGLE = 3
 RADIUS = 2
 SEED = 42
 TILE = 256
+#: Most different fingerprints that a single task compares tile by tile.
+GROUP_LIMIT = 100_000
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
@@ -93,7 +98,20 @@ def linked_rows(prints: np.ndarray, groups: np.ndarray, radius: int) -> np.ndarr
     return label
 
 
-def near_links(nodes: DataFrame, radius: int) -> DataFrame:
+def _midway_links(nodes: DataFrame, radius: int) -> DataFrame:
+    """As `near_links`, without comparing: two fingerprints within the radius share one halfway.
+
+    Each is filed under all fingerprints up to half the radius (rounded up) away, and
+    linked to the smallest node there whose own way is at most the other half.
+    """
+    masks = [sum(1 << b for b in bits) for n in range(-(-radius // 2) + 1) for bits in combinations(range(64), n)]
+    steps = F.array(*[F.lit(m - (1 << 64) if m >> 63 else m) for m in masks])
+    filed = nodes.select("node", "print", F.explode(steps).alias("step")).select("node", F.col("print").bitwiseXOR(F.col("step")).alias("midway"), (F.bit_count("step") <= radius // 2).alias("near"))
+    roots = filed.groupBy("midway").agg(F.min(F.when(F.col("near"), F.col("node"))).alias("root"), F.count("*").alias("n")).where("n > 1 AND root IS NOT NULL")
+    return filed.join(roots, "midway").where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b"))
+
+
+def near_links(nodes: DataFrame, radius: int, group_limit: int = GROUP_LIMIT) -> DataFrame:
     """Links (a, b) that connect nodes within the radius; nodes: node, print (each once)."""
     keys = [F.struct(F.lit(k).alias("choice"), F.col("print").bitwiseAND(F.lit(m - (1 << 64) if m >> 63 else m)).alias("bits")) for k, m in enumerate(_block_masks(radius))]
     filed = nodes.select("node", "print", F.bit_count("print").alias("ones"), F.explode(F.array(*keys)).alias("key")).select("key.*", "ones", "node", "print")
@@ -118,8 +136,12 @@ def near_links(nodes: DataFrame, radius: int) -> DataFrame:
         if held:
             yield links(pd.concat(held))
 
-    grouped = filed.repartition("choice", "bits").sortWithinPartitions("choice", "bits", "ones", "print")
-    return grouped.mapInPandas(compare, f"a {kind}, b {kind}")
+    crowded = stored(filed.groupBy("choice", "bits").count().where(F.col("count") > group_limit).select("choice", "bits"), "crowded-groups")
+    grouped = filed.join(crowded, ["choice", "bits"], "left_anti").repartition("choice", "bits").sortWithinPartitions("choice", "bits", "ones", "print")
+    links = grouped.mapInPandas(compare, f"a {kind}, b {kind}")
+    if crowded.isEmpty():
+        return links
+    return links.unionByName(_midway_links(filed.join(crowded, ["choice", "bits"], "left_semi").select("node", "print").distinct(), radius))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
