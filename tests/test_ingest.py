@@ -10,10 +10,10 @@ from vitalwatch.sources import csv_feed
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", ["parse_feed_csv", "validate_feed_lines", "csv_round_trip"])
+@pytest.mark.parametrize("name", ["parse_feed_csv", "validate_feed_lines", "csv_round_trip", "clean_readings"])
 def test_job_matches_reference_sql(spark, name, scale):
     tables = data_dir(scale)
-    kwargs = {"report": lambda _: None} if name == "validate_feed_lines" else {}
+    kwargs = {"report": lambda _: None} if name in ("validate_feed_lines", "clean_readings") else {}
     df = getattr(ingest, name)(spark, tables, **kwargs)
     assert_same_rows(df, duck(tables), reference_sql(name))
 
