@@ -132,6 +132,23 @@ def test_dense_fingerprints_link_across_tiles():
     assert len(set(label)) == 40
 
 
+def test_sparse_chains_stay_whole():
+    """Rows that only a chain of links connects keep one label, in whatever order the links are followed."""
+    chain = [0x3001C10000000000, 0x4C16000000000000, 0x5404410000000000, 0x5414400000000000, 0x5405C10000000000, 0x5C16400000000000, 0x7401C10000000000]
+    cases = [np.array(chain, np.uint64)]
+    rng = np.random.default_rng(11)
+    for size in rng.integers(5, 600, 200):
+        steps = (np.uint64(1) << rng.integers(0, 64, (size, 2)).astype(np.uint64)).sum(1, dtype=np.uint64)
+        cases.append(np.unique(np.bitwise_xor.accumulate(steps)))
+    for prints in cases:
+        prints = prints[np.argsort(np.bitwise_count(prints), kind="stable")]
+        near = np.bitwise_count(prints[:, None] ^ prints) <= 2
+        first, before = np.arange(len(prints)), None
+        while before is None or (first != before).any():
+            before, first = first, np.where(near, first, len(first)).min(1)
+        assert simhash.linked_rows(prints, np.zeros(len(prints), int), 2).tolist() == first.tolist()
+
+
 @pytest.mark.parametrize("radius", [1, 2, 3])
 def test_crowded_groups_give_the_same_components(spark, radius):
     """Groups with too many fingerprints for one task are linked by an aggregation."""

@@ -89,10 +89,9 @@ def linked_rows(prints: np.ndarray, groups: np.ndarray, radius: int) -> np.ndarr
             while len(i):
                 apart = label[i] != label[j]
                 i, j = i[apart], j[apart]
-                lower = np.minimum(label[i], label[j])
-                for side in (i, j):
-                    np.minimum.at(label, label[side], lower)
-                    np.minimum.at(label, side, lower)
+                one_root, other_root = label[i], label[j]
+                # Only roots move; a row moved by itself would leave the rows it was linked to.
+                np.minimum.at(label, np.maximum(one_root, other_root), np.minimum(one_root, other_root))
                 while (label[label] != label).any():
                     label = label[label]
     return label
