@@ -56,6 +56,16 @@ def test_limits_follow_each_kind_of_text(spark):
     assert rules.apply_rules(spark, spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+@pytest.mark.parametrize("count", [200, 299, 300])
+def test_limits_of_a_small_source_are_mostly_its_own(spark, count):
+    # Made-up sources: a little code with many symbols, beside much prose without any.
+    prose, code = (" ".join(f"word{k}{end}" for k in range(60)) for end in ("", "#"))
+    rows = [(i, f"p{i} {prose}", "en", "prose") for i in range(1500)] + [(2000 + i, f"c{i} {code}", "en", "code") for i in range(count)]
+    rows += [(5000, code, "en", "prose")]
+    judged = rules.apply_rules(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert [r.doc_id for r in judged.where("NOT kept").collect()] == [5000]
+
+
 def test_short_items_are_found_in_long_texts(spark):
     docs = odd_corpus(spark)
     rows = {r.doc_id: r.text for r in docs.collect() if r.text}

@@ -1,9 +1,9 @@
 """Quality rules with thresholds that follow each language and source.
 
 All of it is DataFrame functions.  Every document gets a few statistics; quantile
-sketches of them are built per language and source, and merged per language for
-small sources.  A document goes when a statistic lies far outside what is usual
-for its kind.
+sketches of them are built per language and source, and merged per language.  The
+fewer documents a source has, the more its limits lean on those of its language.
+A document goes when a statistic lies far outside what is usual for its kind.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from vitalwatch.llm.frames import stored
 MIN_WORDS = 50
 #: Highest percentage of words in repeated three-word windows.
 MAX_REPEATED = 50
-#: Fewest documents for a language and source to have thresholds of its own.
+#: Documents from which on a language and source has thresholds entirely of its own.
 OWN_SKETCH = 300
 #: A threshold lies this many interquartile ranges beyond the quartile.
 REACH = 3.0
@@ -72,14 +72,20 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 def _limits(kinds: DataFrame) -> DataFrame:
     """low_ and high_ limits of each statistic for every language and source."""
+
+    def ends(sketch: str, least: float) -> tuple[Column, Column]:
+        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        reach = REACH * F.greatest(high - low, F.lit(least))
+        return low - reach, high + reach
+
+    # The error of a quantile shrinks with the root of the number of documents.
+    trust = F.least(F.lit(1.0), F.sqrt(F.col("documents") / OWN_SKETCH))
     named = {}
     for name, (least, both) in RULES.items():
-        own = F.when(F.col("documents") >= OWN_SKETCH, F.col(name)).otherwise(F.col(f"all_{name}"))
-        low, high = (F.kll_sketch_get_quantile_double(own, F.lit(q)) for q in (0.25, 0.75))
-        reach = REACH * F.greatest(high - low, F.lit(least))
-        named[f"high_{name}"] = high + reach
+        low, high = (trust * own + (1 - trust) * common for own, common in zip(ends(name, least), ends(f"all_{name}", least)))
+        named[f"high_{name}"] = high
         if both:
-            named[f"low_{name}"] = low - reach
+            named[f"low_{name}"] = low
     return kinds.select("lang", "source", *[c.alias(n) for n, c in named.items()])
 
 
