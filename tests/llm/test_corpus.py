@@ -77,6 +77,15 @@ def test_short_items_are_found_in_long_texts(spark):
     assert decontaminate.benchmark_leaks(spark, docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def test_items_of_few_words_are_found(spark):
+    long = [f"w{k}" for k in range(9000)]
+    docs = spark.createDataFrame([(1, " ".join(long)), (2, "W7, w8"), (3, "w8 w7"), (4, None)], "doc_id long, text string")
+    items = [(k, " ".join(long[k * 20 : k * 20 + 5])) for k in range(400)] + [(1000, "w7 w8!"), (1001, "w50 w51 w52 w53"), (1002, "w50 w52"), (1003, "?"), (1004, "w8")]
+    found = decontaminate.benchmark_leaks(spark, docs, spark.createDataFrame(items, "item_id long, text string"))
+    expected = [(1, k, 1.0) for k in [*range(400), 1000, 1001, 1004]] + [(2, 1000, 1.0), (2, 1004, 1.0), (3, 1004, 1.0)]
+    assert sorted(tuple(r) for r in found.collect()) == expected
+
+
 def test_every_item_is_found_by_search():
     rng = np.random.default_rng(1)
     items = [rng.integers(0, 1 << 63, n, dtype=np.uint64) for n in rng.integers(1, 80, 300)]
