@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalwatch.llm import decontaminate, languages, packing, quality, rules, simhash, substrings, suffixes, toxicity, warc
+from vitalwatch.llm import decontaminate, languages, licenses, packing, quality, rules, search, simhash, substrings, suffixes, toxicity, warc
 from vitalwatch.session import scratch_dir
 
 
@@ -87,3 +87,34 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack(spark, table(spark, tables_dir, "documents").select("doc_id", "text"), tokenizer)
+
+
+def ranked_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that best match each benchmark item."""
+    docs, items = table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark")
+    return search.top_documents(spark, docs, items)
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that each document names, and where the best-known phrases stand.
+
+    The score is the chance that a detection is right, each one taken as independent
+    evidence.
+    """
+    found = licenses.find_licenses(spark, table(spark, tables_dir, "documents"))
+    base, every = F.filter("detections", lambda d: d["base"]), F.col("detections")
+    starts, strengths = F.transform(base, lambda d: d["first_word"]), F.transform(every, lambda d: d["strength"])
+
+    def labels(detections: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(detections, lambda d: d["label"]))), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(every).alias("labels"),
+        (1 - F.aggregate(strengths, F.lit(1.0), lambda left, s: left * (1 - s))).alias("score"),
+    )
