@@ -1,6 +1,8 @@
 """Substring, suffix and near-duplicate operators against brute force."""
 
 import re
+import subprocess
+import sys
 from collections import Counter
 
 import numpy as np
@@ -10,7 +12,6 @@ import xxhash
 from tests.llm.texts import SCHEMA, by_id, odd_corpus
 from vitalwatch.llm import passages, simhash, substrings, suffixes
 from vitalwatch.llm.components import connected_components
-from vitalwatch.llm.rolling import word_hashes
 
 
 def split(text):
@@ -72,11 +73,9 @@ def test_repeated_strings_go_everywhere(spark, docs):
 @pytest.mark.parametrize("keep_first", [True, False])
 def test_crowded_anchors_give_the_same_windows(spark, docs, keep_first):
     """Anchors with too many stretches for one task are compared window by window."""
-    shape = passages.Shape(word_hashes, 20, 8)
-
     def compare(shard):
         seen = Counter()
-        found = [[tuple(s[k : k + 20]) for k in range(len(s) - 19)] for s in (shape.read(x).tolist() for x in shard)]
+        found = [[tuple(s[k : k + 20]) for k in range(len(s) - 19)] for s in (x.split(b" ") for x in shard)]
         everywhere = Counter(w for x in found for w in x)
         for which, windows in enumerate(found):
             for at, window in enumerate(windows):
@@ -85,10 +84,11 @@ def test_crowded_anchors_give_the_same_windows(spark, docs, keep_first):
                 seen[window] += 1
 
     def starts(limit):
-        found = passages.repeated_windows(docs, shape, compare, keep_first, group_limit=limit)
+        shape = passages.Shape(20, 8, words=True, group_bytes=limit)
+        found = passages.repeated_windows(docs, shape, compare, keep_first)
         return {(r.doc_id, r.start + k) for r in found.collect() for k in range(r.windows)}
 
-    assert starts(0) == starts(10**6) != set()
+    assert starts(0) == starts(10**9) != set()
 
 
 def test_suffix_orders_agree_with_plain_sorting():
@@ -173,3 +173,52 @@ def test_empty_tables(spark):
     assert substrings.remove_repeated_passages(spark, empty).count() == 0
     assert suffixes.remove_repeated_strings(spark, empty).count() == 0
     assert simhash.near_duplicates(spark, empty).count() == 0
+
+
+def thue_morse(size, letters="ab"):
+    """A sequence that no polynomial hash modulo a power of two tells from its mirror image."""
+    return "".join(letters[i.bit_count() % 2] for i in range(size))
+
+
+@pytest.mark.parametrize("size", [2048, 4096])
+def test_texts_with_equal_hashes_stay(spark, size):
+    one, other = thue_morse(size), thue_morse(size, "ba")
+    rest = " ".join(f"p{i}" for i in range(30))
+    docs = spark.createDataFrame([(1, f"{one} {rest}"), (2, f"{other} {rest}")], "doc_id int, text string")
+    done = {r.doc_id: r.n_removed for r in substrings.remove_repeated_passages(spark, docs).collect()}
+    assert done == {1: 0, 2: 30}
+    around = "x" * 50 + "".join(map(str, range(200)))
+    texts = [f"{around}{one}{around}", f"{around}{other}{around}!"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    window = 1500
+    counts = Counter(t[s : s + window] for t in texts for s in range(len(t) - window + 1))
+    expected = {i: int(covered(len(t), [s for s in range(len(t) - window + 1) if counts[t[s : s + window]] > 1], window).sum()) for i, t in enumerate(texts)}
+    assert {r.doc_id: r.n_removed for r in suffixes.remove_repeated_strings(spark, docs, window=window).collect()} == expected
+
+
+def test_shards_with_equal_hashes():
+    """Passages that differ only where hashes cannot tell fall back to comparing windows."""
+    one, other = (thue_morse(2048, x).encode() for x in ("ab", "ba"))
+    shard = [b"#" * 16 + one + b"0" * 100, b"#" * 16 + other + b"1" * 100]
+    assert list(suffixes.repeats(shard, 2000, 16)) == []
+    assert len(list(suffixes.repeats([*shard, shard[0] + b"2"], 2000, 16))) == 2
+
+
+def test_memory_of_a_full_shard():
+    """One shard at its limit of text stays under 500 MB."""
+    code = """
+import resource, sys
+import numpy as np
+from vitalwatch.llm import substrings, suffixes
+rng = np.random.default_rng(1)
+if sys.argv[1] == "suffixes":
+    passages = [rng.bytes(250) + b"@" * 64 + rng.bytes(250) for _ in range(suffixes.SHARD_BYTES // 564)]
+    assert list(suffixes.repeats(passages, 400, 64)) == []
+else:
+    passages = [b" ".join(b"w%d" % i for i in rng.integers(0, 10**4, 26)) for _ in range(substrings.SHARD_BYTES // 150)]
+    assert list(substrings.matches([x.split(b" ") for x in passages], 20)) == []
+print(resource.getrusage(resource.RUSAGE_SELF).ru_maxrss // 1024)
+"""
+    for kind in ("suffixes", "substrings"):
+        used = int(subprocess.run([sys.executable, "-c", code, kind], capture_output=True, text=True, check=True).stdout)
+        assert used < 500, (kind, used)

@@ -6,18 +6,19 @@ anchors, and neighbouring windows mostly share theirs, so a document becomes a
 few hundred *stretches* of windows instead of one row per window:
 
 * a stretch whose anchor occurs once in the corpus holds no repeated window;
-* stretches with the same content are copies in full;
+* stretches with the same content, by a cryptographic digest, are copies in full;
 * only stretches that share an anchor but differ are read again and compared,
   anchor by anchor, by the caller's own method.
 
-Anchors with more different stretches than one task should hold are compared
-window by window instead, as one more aggregation.
+Anchors with more text than one task should hold are compared window by window
+instead, as one more aggregation.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -26,91 +27,122 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalwatch.llm.frames import map_batches, stored, utf8
-from vitalwatch.llm.rolling import BYTE_VALUES, gram_hash, prefix_hash, sliding_min, stretch_hash
+from vitalwatch.llm.rolling import BYTE_VALUES, gram_hash, prefix_hash, sliding_min, word_bounds, word_hashes
 
 #: Low bits of a windowed minimum that hold the gram's position.
 PLACE_BITS = 24
 #: Symbols of one document handled at once; longer ones go in overlapping parts.
 PART = 1 << 21
-#: Most different stretches of one anchor that a single task compares.
-GROUP_LIMIT = 50_000
 
 
 @dataclass(frozen=True)
 class Shape:
-    """What repeats: `window` successive symbols, anchored by grams of `gram` symbols.
+    """What repeats: `window` successive bytes or words, anchored by grams of `gram`.
 
-    `symbols` turns a document's bytes into its symbols: bytes as they are, or
-    one 64-bit value per word.
+    Different stretches of one anchor are compared in one task up to `group_bytes`.
     """
 
-    symbols: Callable[[np.ndarray], np.ndarray]
     window: int
     gram: int
+    words: bool
+    group_bytes: int
 
-    def read(self, stored: bytes) -> np.ndarray:
-        """Symbols out of the bytes they were stored as."""
-        return np.frombuffer(stored, self.symbols(np.empty(0, np.uint8)).dtype)
+    def read(self, data: bytes) -> Symbols:
+        """A document's bytes, or its words with one space between them."""
+        if not self.words:
+            return Symbols(data, None, None)
+        text = b" ".join(data.split())
+        return Symbols(text, *word_bounds(np.frombuffer(text, np.uint8)))
 
 
-def values(symbols: np.ndarray) -> np.ndarray:
-    """64-bit values to hash symbols by."""
-    return BYTE_VALUES[symbols] if symbols.dtype == np.uint8 else symbols
+@dataclass(frozen=True)
+class Symbols:
+    """A text whose symbols are its bytes, or the words that `starts` and `ends` mark."""
+
+    text: bytes
+    starts: np.ndarray | None
+    ends: np.ndarray | None
+
+    def __len__(self) -> int:
+        return len(self.text if self.starts is None else self.starts)
+
+    def values(self) -> np.ndarray:
+        """64-bit values to pick anchors by; different words may share one."""
+        data = np.frombuffer(self.text, np.uint8)
+        return BYTE_VALUES[data] if self.starts is None else word_hashes(data)
+
+    def contents(self, first: np.ndarray, end: np.ndarray) -> list[bytes]:
+        """The text of the runs of symbols [first, end)."""
+        if self.starts is not None:
+            first, end = self.starts[first], self.ends[end - 1]
+        return [self.text[a:b] for a, b in zip(first.tolist(), end.tolist())]
 
 
-def _stretches(symbols: np.ndarray, shape: Shape) -> Iterator[tuple[np.ndarray, ...]]:
-    """Anchor, content hash, first window and number of windows of each stretch."""
+def digests(contents: list[bytes]) -> np.ndarray:
+    """64 bits of a cryptographic hash: no text can be built to pass for another."""
+    return np.frombuffer(b"".join([blake2b(x, digest_size=8).digest() for x in contents]), np.int64)
+
+
+def _stretches(values: np.ndarray, shape: Shape) -> Iterator[tuple[np.ndarray, ...]]:
+    """Anchor, first window and number of windows of each stretch."""
     place = np.uint64((1 << PLACE_BITS) - 1)
-    last = len(symbols) - shape.window
+    last = len(values) - shape.window
     for at in range(0, last + 1, PART):
-        part = symbols[at : at + PART + shape.window - 1]
-        prefix = prefix_hash(values(part))
-        grams = gram_hash(prefix, shape.gram)
+        part = values[at : at + PART + shape.window - 1]
+        grams = gram_hash(prefix_hash(part), shape.gram)
         # The leftmost of the smallest: ties break by place, so no window repeats inside a stretch.
         spot = sliding_min((grams & ~place) | np.arange(len(grams), dtype=np.uint64), shape.window - shape.gram + 1) & place
         first = np.flatnonzero(np.concatenate(([True], spot[1:] != spot[:-1])))
-        end = np.append(first[1:], len(spot))
-        content = stretch_hash(prefix, first, end + shape.window - 1)
-        yield grams[spot[first]], content, first + at, end - first
+        yield grams[spot[first]].view(np.int64), first + at, np.diff(np.append(first, len(spot)))
 
 
-def stretch_table(docs: DataFrame, shape: Shape) -> DataFrame:
-    """One row per stretch: anchor, content, doc_id, start, windows."""
+def stretch_table(docs: DataFrame, shape: Shape, contents: bool = True) -> DataFrame:
+    """One row per stretch: its anchor and, with `contents`, content, size (bytes), doc_id, start and windows."""
+    more = ["content", "size", "doc_id", "start", "windows"] if contents else []
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         parts, rows = [], []
         for row, data in enumerate(batch.column(1)):
-            symbols = shape.symbols(np.frombuffer(data.as_buffer(), np.uint8))
-            for part in _stretches(symbols, shape):
-                parts.append(part)
-                rows.append(np.full(len(part[0]), row))
+            symbols = shape.read(data.as_py())
+            if len(symbols) < shape.window:
+                continue
+            for anchor, first, windows in _stretches(symbols.values(), shape):
+                if contents:
+                    found = symbols.contents(first, first + windows + shape.window - 1)
+                    parts.append((anchor, digests(found), np.array([len(x) for x in found]), first, windows))
+                else:
+                    parts.append((anchor,))
+                rows.append(np.full(len(anchor), row))
         if not parts:
             return None
-        anchor, content, start, windows = (np.concatenate(x) for x in zip(*parts))
-        return pa.record_batch(
-            [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), batch.column(0).take(pa.array(np.concatenate(rows))), pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32))],
-            names=["anchor", "content", "doc_id", "start", "windows"],
-        )
+        anchor, *rest = (np.concatenate(x) for x in zip(*parts))
+        if not contents:
+            return pa.record_batch([pa.array(anchor)], names=["anchor"])
+        content, size, start, windows = rest
+        ids = batch.column(0).take(pa.array(np.concatenate(rows)))
+        numbers = [pa.array(x.astype(np.int32)) for x in (size, start, windows)]
+        return pa.record_batch([pa.array(anchor), pa.array(content), numbers[0], ids, *numbers[1:]], names=["anchor", *more])
 
     rows = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", utf8().alias("data"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_batches(rows, work, f"anchor long, content long, doc_id {kind}, start int, windows int")
+    return map_batches(rows, work, f"anchor long, content long, size int, doc_id {kind}, start int, windows int" if contents else "anchor long")
 
 
 def _passages(docs: DataFrame, wanted: DataFrame, shape: Shape) -> DataFrame:
-    """The symbols of the wanted stretches: anchor, doc_id, start, symbols (and their bytes)."""
+    """The texts of the wanted stretches: anchor, doc_id, start, symbols."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         rows, anchors, starts, found = [], [], [], []
         for row, (data, asked) in enumerate(zip(batch.column(1), batch.column(2))):
-            symbols = shape.symbols(np.frombuffer(data.as_buffer(), np.uint8))
-            for x in asked.as_py():
-                end = x["start"] + x["windows"] + shape.window - 1
-                if end <= len(symbols):
-                    rows.append(row)
-                    anchors.append(x["anchor"])
-                    starts.append(x["start"])
-                    found.append(symbols[x["start"] : end].tobytes())
+            symbols = shape.read(data.as_py())
+            anchor, start, windows = (np.array(x) for x in zip(*((x["anchor"], x["start"], x["windows"]) for x in asked.as_py())))
+            end = start + windows + shape.window - 1
+            # Rows that repeat a doc_id may have another text, which need not reach as far.
+            there = end <= len(symbols)
+            rows += [row] * int(there.sum())
+            anchors += anchor[there].tolist()
+            starts += start[there].tolist()
+            found += symbols.contents(start[there], end[there])
         return pa.record_batch([pa.array(anchors, pa.int64()), batch.column(0).take(pa.array(rows, pa.int64())), pa.array(starts, pa.int32()), pa.array(found, pa.binary())], names=["anchor", "doc_id", "start", "symbols"])
 
     asked = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("asked"))
@@ -142,22 +174,20 @@ def repeated_windows(
     shape: Shape,
     compare: Callable[[list[bytes]], Iterator[tuple[int, int, int]]],
     keep_first: bool,
-    group_limit: int = GROUP_LIMIT,
 ) -> DataFrame:
     """Runs of window starts whose window also occurs elsewhere: doc_id, start, windows.
 
     With `keep_first`, only windows that also start earlier count: in a smaller
-    doc_id, or before in the same document.  `compare` gets the symbols of
-    different stretches around one anchor, in that order, and yields (stretch,
-    first window, number of windows) for what repeats among them.
+    doc_id, or before in the same document.  `compare` gets the texts of different
+    stretches around one anchor, in that order, and yields (stretch, first window,
+    number of windows) for what repeats among them.
     """
     key, place = ["anchor", "content"], F.struct("doc_id", "start")
-    table = stretch_table(docs, shape)
     # Written first, so that the join can split an anchor that a large part of the rows shares.
-    again = stored(table.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
-    shared = stored(table.join(again, "anchor", "left_semi"), "shared-stretches")
+    again = stored(stretch_table(docs, shape, contents=False).groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
+    shared = stored(stretch_table(docs, shape).join(again, "anchor", "left_semi"), "shared-stretches")
     contents = stored(
-        shared.groupBy(*key).agg(F.min(place).alias("first"), F.count("*").alias("copies"), F.first("windows").alias("windows")),
+        shared.groupBy(*key).agg(F.min(place).alias("first"), F.count("*").alias("copies"), F.first("windows").alias("windows"), F.first("size").alias("size")),
         "stretch-contents",
     )
     copied = contents.where("copies > 1").select(*key, "first")
@@ -166,8 +196,8 @@ def repeated_windows(
         copies = copies.where(place != F.col("first"))
     whole = copies.select("doc_id", "start", "windows")
 
-    mixed = stored(contents.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1"), "mixed-anchors")
-    wanted = contents.join(mixed, "anchor").select("anchor", "contents", F.col("first.doc_id").alias("doc_id"), F.col("first.start").alias("start"), "windows")
+    mixed = stored(contents.groupBy("anchor").agg(F.count("*").alias("contents"), F.sum("size").alias("bytes")).where("contents > 1"), "mixed-anchors")
+    wanted = contents.join(mixed, "anchor").select("anchor", "bytes", F.col("first.doc_id").alias("doc_id"), F.col("first.start").alias("start"), "windows")
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, start int, windows int"
 
@@ -183,26 +213,28 @@ def repeated_windows(
         if rows:
             yield pd.DataFrame({"doc_id": ids, "start": [x[0] for x in rows], "windows": [x[1] for x in rows]})
 
-    few = _passages(docs, wanted.where(F.col("contents") <= group_limit), shape)
+    few = _passages(docs, wanted.where(F.col("bytes") <= shape.group_bytes), shape)
     partly = few.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start").mapInPandas(compared, schema)
     found = whole.unionByName(partly)
-    if wanted.where(F.col("contents") > group_limit).limit(1).count():
-        many = _passages(docs, wanted.where(F.col("contents") > group_limit), shape)
+    if wanted.where(F.col("bytes") > shape.group_bytes).limit(1).count():
+        many = _passages(docs, wanted.where(F.col("bytes") > shape.group_bytes), shape)
         found = found.unionByName(_window_by_window(many, shape, keep_first, kind))
     return found
 
 
 def _window_by_window(passages: DataFrame, shape: Shape, keep_first: bool, kind: str) -> DataFrame:
-    """As `repeated_windows`, by one aggregation over the hashes of all windows."""
+    """As `repeated_windows`, by one aggregation over the digests of all windows."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         hashes, rows, starts = [], [], []
         for row, (at, data) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())):
-            hashes.append(gram_hash(prefix_hash(values(shape.read(data))), shape.window))
+            symbols = shape.read(data)
+            first = np.arange(len(symbols) - shape.window + 1)
+            hashes.append(digests(symbols.contents(first, first + shape.window)))
             rows.append(np.full(len(hashes[-1]), row))
             starts.append(np.arange(at, at + len(hashes[-1]), dtype=np.int32))
         return pa.record_batch(
-            [pa.array(np.concatenate(hashes).view(np.int64)), batch.column(1).take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(starts))],
+            [pa.array(np.concatenate(hashes)), batch.column(1).take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(starts))],
             names=["content", "doc_id", "start"],
         )
 

@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from vitalwatch.llm.frames import map_batches, prepared, utf8
 from vitalwatch.llm.passages import Shape, covered, repeated_windows, spans_by_document
-from vitalwatch.llm.rolling import word_bounds, word_hashes
+from vitalwatch.llm.rolling import word_bounds
 
 WINDOW = 20
 ANCHOR_WORDS = 8
+#: Most text of one shard; its automaton takes about a hundred times as much memory.
+SHARD_BYTES = 2 << 20
 
 
 class SuffixAutomaton:
@@ -91,8 +93,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, window: int =
     count as one place: they lose the same words.
     """
     prepared(spark)
-    shape = Shape(word_hashes, window, min(ANCHOR_WORDS, window))
-    found = repeated_windows(docs, shape, lambda shard: matches([shape.read(x).tolist() for x in shard], window), keep_first=True)
+    shape = Shape(window, min(ANCHOR_WORDS, window), words=True, group_bytes=SHARD_BYTES)
+    found = repeated_windows(docs, shape, lambda shard: matches([x.split(b" ") for x in shard], window), keep_first=True)
     spans = spans_by_document(found, window).withColumnRenamed("spans", "__spans")
     names = [c for c in docs.columns if c not in ("text", "n_words", "n_removed")]
     rows = docs.select(*names, F.col("text").isNull().alias("__null"), utf8().alias("__data")).join(spans, "doc_id", "left")

@@ -5,9 +5,9 @@ it: once by what follows the anchor and once by what precedes it, backwards.
 Prefix polynomial hashes and a binary search give the common extension of two
 suffixes, so a comparison takes a logarithmic number of steps.  Neighbours in the
 two orders have the longest common extensions.  Where one neighbour has both, the
-repeated string is theirs, and its bytes are compared.  Where the longest
-extensions belong to different neighbours, the windows of that shard are compared
-one by one.
+repeated string is theirs, and its bytes are compared.  Where they differ after all,
+or the longest extensions belong to different neighbours, the windows of that shard
+are compared one by one.
 """
 
 from __future__ import annotations
@@ -20,11 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalwatch.llm.frames import map_batches, prepared, utf8
-from vitalwatch.llm.passages import PLACE_BITS, Shape, covered, repeated_windows, spans_by_document
+from vitalwatch.llm.passages import PLACE_BITS, Shape, covered, digests, repeated_windows, spans_by_document
 from vitalwatch.llm.rolling import BYTE_VALUES, gram_hash, powers, prefix_hash
 
 WINDOW = 400
 ANCHOR_BYTES = 64
+#: Most text of one shard; its hashes take about sixty times as much memory.
+SHARD_BYTES = 4 << 20
 _MASK = (1 << 64) - 1
 
 
@@ -36,8 +38,8 @@ class SuffixShard:
         self.ends = np.cumsum([len(p) for p in passages]).tolist()
         self.starts = [0, *self.ends[:-1]]
         self.anchors = [start + self._anchor(p, gram) for start, p in zip(self.starts, passages)]
-        self.prefix = prefix_hash(BYTE_VALUES[np.frombuffer(self.text, np.uint8)]).tolist()
-        self.powers = powers(len(self.text) + 1)[0]
+        self.prefix = prefix_hash(BYTE_VALUES[np.frombuffer(self.text, np.uint8)]).data
+        self.powers = powers(len(self.text) + 1)[0].data
 
     @staticmethod
     def _anchor(passage: bytes, gram: int) -> int:
@@ -47,7 +49,7 @@ class SuffixShard:
     def _same(self, a: int, b: int, size: int) -> bool:
         """Whether the strings of `size` bytes at a and b have equal hashes; a <= b."""
         prefix = self.prefix
-        ours = (prefix[a + size] - prefix[a]) * int(self.powers[b - a])
+        ours = (prefix[a + size] - prefix[a]) * self.powers[b - a]
         return (ours - prefix[b + size] + prefix[b]) & _MASK == 0
 
     def common(self, i: int, j: int, back: bool) -> int:
@@ -104,37 +106,36 @@ def repeats(passages: list[bytes], window: int, gram: int) -> Iterator[tuple[int
         if left + right < window:
             continue
         twin = next((j for j, r in reach.items() if r == (left, right)), None)
-        if twin is None:
+        other = None if twin is None else shard.anchors[twin]
+        if twin is None or shard.text[anchor - left : anchor + right] != shard.text[other - left : other + right]:
             yield from _window_runs(passages, window)
             return
-        other = shard.anchors[twin]
-        if shard.text[anchor - left : anchor + right] == shard.text[other - left : other + right]:
-            found.append((i, anchor - left - shard.starts[i], left + right - window + 1))
+        found.append((i, anchor - left - shard.starts[i], left + right - window + 1))
     yield from found
 
 
+def _again(values: np.ndarray) -> np.ndarray:
+    """Which values occur more than once."""
+    order = np.argsort(values)
+    equal = np.diff(values[order]) == 0
+    found = np.zeros(len(values), bool)
+    found[order[1:][equal]] = found[order[:-1][equal]] = True
+    return found
+
+
 def _window_runs(passages: list[bytes], window: int) -> Iterator[tuple[int, int, int]]:
-    """As `repeats`, by the hash of every window; the ends of each run are compared byte by byte."""
+    """As `repeats`, window by window: those whose hash repeats are told apart by a digest."""
     hashes = [gram_hash(prefix_hash(BYTE_VALUES[np.frombuffer(p, np.uint8)]), window) for p in passages]
     sizes = np.array([len(h) for h in hashes])
-    flat, owner = np.concatenate(hashes), np.repeat(np.arange(len(sizes)), sizes)
-    place = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    order = np.argsort(flat, kind="stable")
-    equal = flat[order[1:]] == flat[order[:-1]]
-    partner = np.full(len(flat), -1)
-    partner[order[1:][equal]] = order[:-1][equal]
-    partner[order[:-1][equal]] = order[1:][equal]
-
-    def same(a: int) -> bool:
-        (i, x), (j, y) = ((int(owner[k]), int(place[k])) for k in (a, partner[a]))
-        return passages[i][x : x + window] == passages[j][y : y + window]
-
-    hits = np.flatnonzero(partner >= 0)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    hits = np.flatnonzero(_again(np.concatenate(hashes)))
+    if len(hits):
+        hits = hits[_again(digests([passages[i][x : x + window] for i, x in zip(owner[hits].tolist(), place[hits].tolist())]))]
     if len(hits):
         cuts = np.flatnonzero((np.diff(hits) != 1) | (np.diff(owner[hits]) != 0)) + 1
         for run in np.split(hits, cuts):
-            if same(run[0]) and same(run[-1]):
-                yield int(owner[run[0]]), int(place[run[0]]), len(run)
+            yield int(owner[run[0]]), int(place[run[0]]), len(run)
 
 
 def remove_repeated_strings(spark: SparkSession, docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -150,7 +151,7 @@ def remove_repeated_strings(spark: SparkSession, docs: DataFrame, window: int =
     """
     prepared(spark)
     gram = min(ANCHOR_BYTES, window)
-    shape = Shape(lambda data: data, window, gram)
+    shape = Shape(window, gram, words=False, group_bytes=SHARD_BYTES)
     found = repeated_windows(docs, shape, lambda shard: repeats(shard, window, gram), keep_first=False)
     spans = spans_by_document(found, window).withColumnRenamed("spans", "__spans")
     added = ["n_bytes", "n_removed", "n_spans", "kept"]
