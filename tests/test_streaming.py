@@ -254,3 +254,116 @@ def test_waiting_for_a_stalled_query_raises(spark, scratch):
 def test_console_says_when_a_batch_has_more_rows_than_shown(spark, scratch, capfd):
     sinks.batch_files(scratch, console_rows=20)(spark.range(25), 7)
     assert f"25 rows in this batch, 20 shown; all of them are in {scratch}/batch_id=7" in capfd.readouterr().out
+
+
+def _settled(query, batches):
+    """Wait until the query has nothing left to do after at least that many micro-batches."""
+    for _ in range(1200):
+        if query.exception():
+            raise query.exception()
+        progress = query.lastProgress
+        if progress and progress["batchId"] + 1 >= batches and not query.status["isTriggerActive"] and not query.status["isDataAvailable"]:
+            return
+        time.sleep(0.1)
+    raise TimeoutError
+
+
+def test_late_rows_of_a_live_monitor_are_those_that_spark_drops(spark, scratch):
+    """Between files Spark runs micro-batches without data, which close more windows; after a restart too."""
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    folder, out, ckpt = (os.path.join(scratch, x) for x in ("in", "out", "ckpt"))
+    files = [
+        [("A", 10, 90), ("Z", 600, 90)],
+        [("B", 20, 90), ("C", 310, 90), ("D", 430, 90)],
+        [("E", 300, 90), ("Z", 1200, 90)],
+        [("F", 950, 90), ("G", 1030, 90), ("H", None, 90)],
+    ]
+    dropped, batches = 0, 0
+
+    def start():
+        return monitor.start_monitor(spark, folder, out, ckpt, console=False, late_rows=True)
+
+    write_files(folder, files[:1])
+    running = start()
+    for i in range(1, 5):
+        query = running.queries[-1]
+        batches += 2  # one with the file's rows, one without
+        _settled(query, batches if i in (1, 3) else batches - 1)
+        if i == 4:
+            break
+        if i == 2:
+            dropped += sum(s["numRowsDroppedByWatermark"] for p in query.recentProgress for s in p["stateOperators"])
+            running.stop()
+            write_files(folder, files[i : i + 1], i)
+            batches = query.lastProgress["batchId"] + 1
+            running = start()
+        else:
+            batches = query.lastProgress["batchId"] + 1
+            write_files(folder, files[i : i + 1], i)
+    query = running.queries[-1]
+    dropped += sum(s["numRowsDroppedByWatermark"] for p in query.recentProgress for s in p["stateOperators"])
+    running.stop()
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    listed = sorted(r["patient_id"] for r in late.read_late_rows(spark, os.path.join(out, "late")).collect())
+    assert listed == ["B", "C", "E", "F"]
+    assert dropped == len(listed)
+    closed = {r["patient_id"] for r in sinks.read_window_files(spark, os.path.join(out, "windows")).collect()}
+    assert not closed & set(listed)
+
+
+def test_a_lost_watermark_is_an_error(spark, scratch):
+    with pytest.raises(RuntimeError, match="micro-batch 4 is lost"):
+        late.Watermarks(spark, scratch, "3 minutes").stored(4)
+
+
+def test_monitor_writes_each_closed_window_once_from_one_aggregation(spark, scratch):
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    folder, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    write_files(folder, _split(edge_rows(), 4))
+    running = monitor.start_monitor(spark, folder, out, os.path.join(scratch, "ckpt"), console=False, available_now=True)
+    assert len(running.queries) == 1
+    running.wait(300)
+    closed = swindows.windowed(sources.watch_readings(spark, folder, 1))
+    sinks.windows_to_files(closed, os.path.join(scratch, "w"), os.path.join(scratch, "c1"), trigger=NOW).awaitTermination(300)
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    ours, plain = (sorted(map(tuple, sinks.read_window_files(spark, d).collect())) for d in (os.path.join(out, "windows"), os.path.join(scratch, "w")))
+    assert len(ours) > 10
+    assert ours == plain
+
+
+def test_two_stage_monitor_catches_up_in_order(spark, scratch):
+    """Several micro-batches, and a restart inside a high run, give the alerts of the single query."""
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    folder, two, ckpt = os.path.join(scratch, "in"), os.path.join(scratch, "two"), os.path.join(scratch, "ckpt")
+    # Made-up readings: the runs of high windows of ten patients begin and end at different times.
+    rows = [(f"P{p}", 120 * w + p, 130 if (w + p) % 9 > 2 else 80) for w in range(24) for p in range(10)]
+    parts = _split(rows, 12)
+    write_files(folder, parts[:7])
+
+    def run():
+        for stage in ("windows", "alerts"):
+            queries = monitor.start_two_stage(spark, folder, two, ckpt, stage=stage, trigger=NOW, batches_at_once=2)
+            monitor.wait_for(queries, 300)
+        return queries[-1].lastProgress["batchId"] + 1
+
+    first = run()
+    write_files(folder, parts[7:], 7)
+    assert run() > first + 1 > 2
+    monitor.start_monitor(spark, folder, os.path.join(scratch, "one"), os.path.join(scratch, "ckpt1"), console=False, available_now=True).wait(300)
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    both = [sorted(map(tuple, monitor.read_alerts(spark, d).collect())) for d in (two, os.path.join(scratch, "one"))]
+    assert both[0] == both[1] and len(both[0]) > 50
+
+
+def test_a_failing_query_ends_the_wait_and_stops_the_others(spark, scratch):
+    def fail(batch, n):
+        raise ValueError("made to fail")
+
+    stream = spark.readStream.format("rate").load()
+    lasting, failing = (
+        stream.writeStream.foreachBatch(work).option("checkpointLocation", os.path.join(scratch, name)).start()
+        for name, work in (("a", lambda batch, n: None), ("b", fail))
+    )
+    with pytest.raises(Exception, match="made to fail"):
+        monitor.wait_for([lasting, failing], 60)
+    assert not lasting.isActive

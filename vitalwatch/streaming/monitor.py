@@ -4,10 +4,11 @@ Queries, each with its own checkpoint under ``checkpoint_dir``:
 
 * ``running``  - running window summaries to the console, update mode,
   up to 25 rows per micro-batch;
-* ``windows``  - each closed window appended once to ``output_dir/windows``;
-* ``alerts``   - window aggregate chained into the per-patient detector in
-  one query; alerting decisions are rendered, printed and written to
-  ``output_dir/alerts/batch_id=<n>`` per non-empty micro-batch.
+* ``monitor``  - window aggregate chained into the per-patient detector.  Per
+  non-empty micro-batch, each closed window is written once to
+  ``output_dir/windows/batch_id=<n>``, and alerting decisions are rendered,
+  printed and written to ``output_dir/alerts/batch_id=<n>``.  On request, readings
+  that came too late for their window are listed in ``output_dir/late``.
 
 A restart on the same folders resumes each query from its checkpoint:
 source offsets, window state and per-patient state, so no alert is lost
@@ -24,31 +25,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalwatch.operators.alerts import render
-from vitalwatch.schemas import HEART_RATE_RULE, AlertRule
+from vitalwatch.schemas import HEART_RATE_RULE, WINDOW_SCHEMA, AlertRule
 from vitalwatch.session import configure_streaming
-from vitalwatch.streaming import detector, sinks, sources, windows
+from vitalwatch.streaming import detector, late, sinks, sources, windows
 
 
 def wait_for(queries: list, stall_s: float | None = None) -> None:
     """Return when every query has ended, and never before.
 
-    A query's failure is raised.  With ``stall_s``, a query that finishes no
-    micro-batch for that long is stopped and raises TimeoutError, so that
-    unfinished output is not taken for the whole.
+    All are watched together: when one fails, the others are stopped and its failure
+    is raised.  With ``stall_s``, the same happens with a TimeoutError when a query
+    finishes no micro-batch for that long, so that unfinished output is not taken for
+    the whole.
     """
-    for query in queries:
-        seen, since = None, time.monotonic()
-        while not query.awaitTermination(1):
-            progress = query.lastProgress
-            now = progress and (progress["batchId"], progress["timestamp"])
-            if now != seen:
-                seen, since = now, time.monotonic()
-            elif stall_s is not None and time.monotonic() - since >= stall_s:
+    seen = {query.runId: (None, time.monotonic()) for query in queries}
+
+    def trouble(query) -> Exception | None:
+        if not query.isActive:
+            return query.exception()
+        progress = query.lastProgress
+        now, (before, since) = progress and (progress["batchId"], progress["timestamp"]), seen[query.runId]
+        if now != before:
+            seen[query.runId] = now, time.monotonic()
+        elif stall_s is not None and time.monotonic() - since >= stall_s:
+            return TimeoutError(f"streaming query {query.name} finished no micro-batch in {stall_s} s")
+        return None
+
+    while True:
+        running = [query for query in queries if query.isActive]
+        for query in queries:
+            if (error := trouble(query)) is not None:
                 for other in queries:
                     other.stop()
-                raise TimeoutError(f"streaming query {query.name} finished no micro-batch in {stall_s} s")
-        if query.exception() is not None:
-            raise query.exception()
+                raise error
+        if not running:
+            return
+        time.sleep(0.2)
 
 
 @dataclass
@@ -83,18 +95,20 @@ def trigger_of(available_now: bool, processing_time: str | None):
 
 
 def alert_decisions(
-    readings: DataFrame, rule: AlertRule = HEART_RATE_RULE, idle_timeout_ms: int | None = None, clock: str = "event"
+    readings: DataFrame, rule: AlertRule = HEART_RATE_RULE, idle_timeout_ms: int | None = None, clock: str = "event",
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Decisions for closed windows, in one query: window aggregate, then the detector.
 
+    ``keep`` names further columns of the windows (count, minimum, maximum) to hand on.
     ``idle_timeout_ms`` forgets idle patients on the event-time (``clock="event"``)
     or wall-clock (``"processing"``) clock.
     """
     event_timers = idle_timeout_ms is not None and clock == "event"
     closed = windows.windowed(readings, rule, keep_window=event_timers)
     if not event_timers:
-        closed = closed.select("patient_id", "window_end", "avg_heart_rate")
-    return detector.detect_chained(closed, rule.threshold, idle_timeout_ms, clock)
+        closed = closed.select("patient_id", "window_end", "avg_heart_rate", *keep)
+    return detector.detect_chained(closed, rule.threshold, idle_timeout_ms, clock, keep)
 
 
 def start_monitor(
@@ -111,11 +125,13 @@ def start_monitor(
     idle_timeout_ms: int | None = None,
     clock: str = "event",
     alert_rows: int = 20,
+    late_rows: bool = False,
 ) -> Monitor:
     """Start the monitor's queries and return their handles.
 
     ``idle_timeout_ms`` forgets patients who are silent for that long (see
     ``alert_decisions``); up to ``alert_rows`` alerts of a micro-batch are printed.
+    With ``late_rows``, readings that came too late are listed too (see ``late``).
     """
     configure_streaming(spark)
     trig = trigger_of(available_now, processing_time)
@@ -127,22 +143,31 @@ def start_monitor(
             sinks.console(running, os.path.join(checkpoint_dir, "running"), mode="update", rows=25,
                           name="running_windows", trigger=trig)
         )
-    closed = windows.windowed(readings, rule)
-    queries.append(
-        sinks.windows_to_files(closed, os.path.join(output_dir, "windows"), os.path.join(checkpoint_dir, "windows"),
-                               name="closed_windows", trigger=trig)
-    )
-    alerts = render(alert_decisions(readings, rule, idle_timeout_ms, clock).where(F.col("alert")))
+    results = alert_decisions(readings, rule, idle_timeout_ms, clock, ("reading_count", "min_hr", "max_hr"))
+    writers = [
+        sinks.batch_writer(os.path.join(output_dir, "windows"), choose=closed_windows),
+        sinks.batch_writer(os.path.join(output_dir, "alerts"), alert_rows if console else None, title="alerts",
+                           choose=lambda batch: render(batch.where("alert"))),
+    ]
+    if late_rows:
+        results = late.with_arrivals(results, readings, rule)
+        writers.append(late.late_row_writer(spark, os.path.join(output_dir, "late"), os.path.join(checkpoint_dir, "watermarks"), rule))
     writer = (
-        alerts.writeStream.outputMode("append")
-        .foreachBatch(sinks.batch_files(os.path.join(output_dir, "alerts"), alert_rows if console else None, title="alerts"))
-        .option("checkpointLocation", os.path.join(checkpoint_dir, "alerts"))
+        results.writeStream.outputMode("append")
+        .foreachBatch(sinks.fan_out(*writers))
+        .option("checkpointLocation", os.path.join(checkpoint_dir, "monitor"))
         .queryName("sustained_alerts")
     )
     queries.append((trig(writer) if trig else writer).start())
     return Monitor(queries, output_dir)
 
 
+def closed_windows(decisions: DataFrame) -> DataFrame:
+    """The windows behind a micro-batch's decisions, as the windowing query gave them."""
+    mean = F.when(~F.isnan("avg_heart_rate"), F.col("avg_heart_rate"))
+    return decisions.where("window_end IS NOT NULL").withColumn("avg_heart_rate", mean).select(WINDOW_SCHEMA.fieldNames())
+
+
 def read_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The alert rows a monitor has written."""
     return sinks.read_batch_files(spark, os.path.join(output_dir, "alerts")).select(
@@ -182,18 +207,24 @@ def start_two_stage(
     stage: str = "both",
     trigger=None,
     rule: AlertRule = HEART_RATE_RULE,
+    batches_at_once: int = 100,
 ) -> list:
     """The monitor as two queries: closed windows to ``output_dir/windows``, then a second
-    query that watches that folder and runs the per-patient detector."""
+    query that watches that folder and runs the per-patient detector.
+
+    The first writes one file for each of its micro-batches, and the second takes up to
+    ``batches_at_once`` whole files at a time, oldest first.  So a patient's windows reach
+    the detector in order, however far it is behind, and its micro-batches stay bounded.
+    """
     configure_streaming(spark)
     queries = []
     inter = os.path.join(output_dir, "windows")
     if stage in ("both", "windows"):
         readings = read_input(spark, input_dir, files_per_batch, input_format)
-        queries.append(sinks.windows_to_files(windows.windowed(readings, rule), inter,
+        queries.append(sinks.windows_to_files(windows.windowed(readings, rule).repartition(1), inter,
                                               os.path.join(checkpoint_dir, "windows"), "closed_windows", trigger))
     if stage in ("both", "alerts"):
-        stored = sources.watch_windows(spark, inter)
+        stored = sources.watch_windows(spark, inter, batches_at_once)
         alerts = render(detector.detect_stored(stored, rule.threshold).where(F.col("alert")))
         writer = (
             alerts.writeStream.outputMode("append")
@@ -220,18 +251,16 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--once", action="store_true", help="process what is there, then stop")
     p.add_argument("--forget-after-minutes", type=float, help="forget patients who are silent for this long (default: never)")
     p.add_argument("--alert-rows", type=int, default=20, help="alerts printed per micro-batch")
+    p.add_argument("--late-rows", action="store_true", help="list readings that came too late in OUTPUT/late")
     args = p.parse_args(argv)
     spark = build_session()
     mon = start_monitor(spark, args.input_dir, args.output_dir, args.checkpoint_dir, args.files_per_batch,
                         "feed_csv" if args.csv else "parquet", available_now=args.once,
                         idle_timeout_ms=args.forget_after_minutes and round(args.forget_after_minutes * 60_000),
-                        alert_rows=args.alert_rows)
-    for q in spark.streams.active:
+                        alert_rows=args.alert_rows, late_rows=args.late_rows)
+    for q in mon.queries:
         print("running:", q.name)
-    if args.once:
-        mon.wait()
-    else:
-        spark.streams.awaitAnyTermination()
+    mon.wait()
 
 
 if __name__ == "__main__":

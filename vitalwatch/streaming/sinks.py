@@ -30,34 +30,51 @@ def is_missing_path(error: AnalysisException) -> bool:
     return error.getCondition() == "PATH_NOT_FOUND"
 
 
-def batch_files(out_dir: str, console_rows: int | None = None, fmt: str = "csv", title: str | None = None):
-    """A ``foreachBatch`` function: print up to ``console_rows`` rows and write the
-    batch to ``out_dir/batch_id=<n>`` when it is not empty.
-
-    A batch with more rows than are shown says how many and where they are."""
+def fan_out(*writers):
+    """A ``foreachBatch`` function that computes each micro-batch once, whole, for several others."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if kept.isEmpty():
-                return
-            target = os.path.join(out_dir, f"batch_id={batch_id}")
-            if console_rows:
-                print(f"-------- {title or 'batch'} {batch_id} --------")
-                kept.show(console_rows, truncate=False)
-                if (rows := kept.count()) > console_rows:
-                    print(f"{rows} rows in this batch, {console_rows} shown; all of them are in {target}")
-            writer = kept.write.mode("overwrite")
-            if fmt == "csv":
-                writer.options(**CSV_OPTIONS).csv(target)
-            else:
-                writer.format(fmt).save(target)
+            kept.count()
+            for writer in writers:
+                writer(kept, batch_id)
         finally:
             kept.unpersist()
 
     return write
 
 
+def batch_writer(out_dir: str, console_rows: int | None = None, fmt: str = "csv", title: str | None = None, choose=lambda batch: batch):
+    """As ``batch_files``, of the rows that ``choose`` picks from a batch that ``fan_out`` keeps."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = choose(batch)
+        if rows.isEmpty():
+            return
+        target = os.path.join(out_dir, f"batch_id={batch_id}")
+        if console_rows:
+            print(f"-------- {title or 'batch'} {batch_id} --------")
+            rows.show(console_rows, truncate=False)
+            if (count := rows.count()) > console_rows:
+                print(f"{count} rows in this batch, {console_rows} shown; all of them are in {target}")
+        writer = rows.write.mode("overwrite")
+        if fmt == "csv":
+            writer.options(**CSV_OPTIONS).csv(target)
+        else:
+            writer.format(fmt).save(target)
+
+    return write
+
+
+def batch_files(out_dir: str, console_rows: int | None = None, fmt: str = "csv", title: str | None = None):
+    """A ``foreachBatch`` function: print up to ``console_rows`` rows and write the
+    batch to ``out_dir/batch_id=<n>`` when it is not empty.
+
+    A batch with more rows than are shown says how many and where they are."""
+    return fan_out(batch_writer(out_dir, console_rows, fmt, title))
+
+
 def read_batch_files(spark: SparkSession, out_dir: str, schema=RENDERED_SCHEMA, fmt: str = "csv") -> DataFrame:
     """Everything written by ``batch_files``, with its ``batch_id``; empty before the first write."""
     try:
@@ -85,7 +102,8 @@ def windows_to_files(windows: DataFrame, out_dir: str, checkpoint: str, name: st
 
 
 def read_window_files(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(WINDOW_SCHEMA).options(**CSV_OPTIONS).csv(out_dir)
+    """Closed windows, written by ``windows_to_files`` or one folder per micro-batch."""
+    return read_batch_files(spark, out_dir, WINDOW_SCHEMA).select(WINDOW_SCHEMA.fieldNames())
 
 
 def console(stream: DataFrame, checkpoint: str, mode: str = "append", rows: int = 20, name: str | None = None, trigger=None):
