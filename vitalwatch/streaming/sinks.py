@@ -24,6 +24,8 @@ CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 CSV_OPTIONS = {"header": "true", "escape": '"', "timestampFormat": CSV_TIME_FORMAT,
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+ROWS_PER_FILE = 100_000
+
 
 def is_missing_path(error: AnalysisException) -> bool:
     """Whether a read failed because nothing has been written yet."""
@@ -36,7 +38,6 @@ def fan_out(*writers):
     def write(batch: DataFrame, batch_id: int) -> None:
         kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            kept.count()
             for writer in writers:
                 writer(kept, batch_id)
         finally:
@@ -50,15 +51,16 @@ def batch_writer(out_dir: str, console_rows: int | None = None, fmt: str = "csv"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = choose(batch)
-        if rows.isEmpty():
+        if not (count := rows.count()):
             return
         target = os.path.join(out_dir, f"batch_id={batch_id}")
         if console_rows:
             print(f"-------- {title or 'batch'} {batch_id} --------")
             rows.show(console_rows, truncate=False)
-            if (count := rows.count()) > console_rows:
+            if count > console_rows:
                 print(f"{count} rows in this batch, {console_rows} shown; all of them are in {target}")
-        writer = rows.write.mode("overwrite")
+        # Small micro-batches would otherwise leave a tiny file for each state partition.
+        writer = rows.coalesce(1 + count // ROWS_PER_FILE).write.mode("overwrite")
         if fmt == "csv":
             writer.options(**CSV_OPTIONS).csv(target)
         else:
