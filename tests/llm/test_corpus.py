@@ -1,5 +1,6 @@
 """Archives, quality rules, decontamination and packing."""
 
+import datetime as dt
 import hashlib
 import os
 import re
@@ -34,6 +35,16 @@ def test_archives_round_trip(spark, scratch, least):
     assert [(r.url, bytes(r.payload)) for r in found if r.page_id is None] == [("about:blank", b"ab")]
 
 
+def test_archive_dates_are_utc(spark, scratch):
+    pages = spark.createDataFrame([(1, "http://h/", "a")], "page_id long, url string, html string")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    warc.write_archives(spark, pages, f"{scratch}/archives")
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    head = spark.read.option("lineSep", warc.END).text(f"{scratch}/archives").first().value
+    date = dt.datetime.fromisoformat(re.search("WARC-Date: (.*)", head)[1].strip())
+    assert abs(dt.datetime.now(dt.UTC) - date) < dt.timedelta(minutes=10)
+
+
 def test_text_statistics(spark):
     docs = odd_corpus(spark)
     for r in rules.text_statistics(docs.withColumn("whole", docs.text)).collect():

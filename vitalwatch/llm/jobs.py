@@ -52,10 +52,13 @@ def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def suffix_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per document, how many bytes lie in 400-byte strings found elsewhere, and a digest of the rest."""
+    """Per document, how many bytes lie in 400-byte strings found elsewhere, a digest of the rest, and the rest.
+
+    In `text`, what is left of a character that a cut went through becomes a replacement character.
+    """
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     done = suffixes.remove_repeated_strings(spark, docs)
-    return done.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return done.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def simhash_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

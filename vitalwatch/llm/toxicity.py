@@ -15,13 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalwatch.llm.frames import labelled_texts, map_batches, prepared, utf8
+from vitalwatch.llm.frames import labelled_texts, map_batches, prepared, stored, utf8
 from vitalwatch.llm.rolling import BYTE_VALUES, LOOSE_BREAKS, mix, prefix_hash, stretch_hash, word_bounds
 
 #: Most labelled documents the model learns from.
 EXAMPLES = 8_000
 FEATURE_BITS = 20
 PASSES = 3
+#: Examples pass through the driver in this many lots, one at a time.
+LOTS = 16
 #: Bytes of the word beginnings that are features.
 STEMS = (4, 6, 8)
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
@@ -66,22 +68,23 @@ def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, label:
 
     Learns from at most about `examples` documents, as many of each label; the
     intercept is then set right for how common the labels are.  Without labels
-    every score is one half.
+    every score is one half.  Their features are stored, and read back lot by lot in
+    another order for each pass, so that long texts do not fill the driver.
     """
     prepared(spark)
     texts, odds = labelled_texts(docs, labels, label, examples)
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.record_batch([pa.array([features(x.as_py()) for x in batch.column(0)], pa.list_(pa.int32())), batch.column(1).cast(pa.int32())], names=["features", "label"])
+        return pa.record_batch([pa.array([features(x.as_py()).tobytes() for x in batch.column(0)], pa.binary()), batch.column(1).cast(pa.int32())], names=["features", "label"])
 
-    found = map_batches(texts, work, "features array<int>, label int").toArrow()
-    rows = [x.values.to_numpy() for x in found["features"]]
-    given = np.array(found["label"].to_pylist(), int)
-    model, order = Ftrl(), np.lexsort([[int(r.sum()) for r in rows], [len(r) for r in rows]])
+    examples_seen = stored(map_batches(texts, work, "features binary, label int"), "toxicity-examples")
+    model, given = Ftrl(), []
     for turn in range(PASSES):
-        for i in np.random.default_rng(turn).permutation(order):
-            model.learn(rows[i], int(given[i]))
-    weights, ones = model.weights(), int(given.sum())
+        order, given = F.xxhash64("features", F.lit(turn)), []
+        for row in examples_seen.repartition(LOTS, order).sortWithinPartitions(order, "label").toLocalIterator():
+            model.learn(np.frombuffer(row["features"], np.int32), row["label"])
+            given.append(row["label"])
+    weights, ones = model.weights(), sum(given)
     used = np.flatnonzero(weights[:-1]).astype(np.int32)
     return used, weights[used], float(weights[-1]) + odds - float(np.log((ones + 0.5) / (len(given) - ones + 0.5)))
 

@@ -55,7 +55,7 @@ def write_archives(spark: SparkSession, pages: DataFrame, path: str, min_payload
     header = _lines(
         ("WARC-Type", F.when(F.col("original"), "response").otherwise("revisit")),
         ("WARC-Record-ID", _name(F.col("page_id"))),
-        ("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        ("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         ("WARC-Target-URI", F.coalesce("url", F.lit("about:blank"))),
         ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         ("WARC-Profile", F.when(revisited, PROFILE)),
