@@ -14,9 +14,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from vitalwatch.plans import feed, history, ingest
+from vitalwatch.plans import feed, history, ingest, research
 
-MODULES = (history, ingest, feed)
+MODULES = (history, ingest, feed, research)
 
 
 def find_job(name: str):
