@@ -28,12 +28,6 @@ def raw_decisions(spark: SparkSession, tables_dir: str, max_gap_seconds: int | N
     return alerts.decide(stats, threshold=HEART_RATE_RULE.threshold, max_gap_seconds=max_gap_seconds)
 
 
-def rounded_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Windows with half-up rounded means, compared on the rounded values."""
-    means = windows.window_mean(_readings(spark, tables_dir))
-    return alerts.decide(means, threshold=HEART_RATE_RULE.threshold, prev_value="prev_avg")
-
-
 # --- window summaries ------------------------------------------------------
 
 

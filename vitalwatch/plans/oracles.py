@@ -15,7 +15,3 @@ _HERE = Path(__file__).parent
 def reference_sql(name: str) -> str:
     """The reference SQL for job ``name``."""
     return (_HERE / f"{name}.sql").read_text()
-
-
-def available() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
-    ArrayType,
     BooleanType,
     DoubleType,
     IntegerType,
@@ -47,7 +46,6 @@ READING_SCHEMA = StructType(
 
 # Integer-typed reading columns; the rest are text, a double and a time.
 INTEGER_COLUMNS = ["heart_rate", "spo2", "bp_systolic", "bp_diastolic"]
-TEXT_COLUMNS = ["patient_id", "fall_detection", "predicted_disease", "heart_rate_alert"]
 
 # A closed window as the windowing stage stores it.
 WINDOW_SCHEMA = StructType(
@@ -61,18 +59,6 @@ WINDOW_SCHEMA = StructType(
     ]
 )
 
-# One detector decision, before rendering.
-DECISION_SCHEMA = StructType(
-    [
-        StructField("patient_id", StringType(), True),
-        StructField("window_end", TimestampType(), True),
-        StructField("avg_heart_rate", DoubleType(), True),
-        StructField("prev_avg_hr", DoubleType(), True),
-        StructField("alert", BooleanType(), True),
-        StructField("alert_count", IntegerType(), True),
-    ]
-)
-
 # A rendered decision, as the monitor prints and stores it.
 RENDERED_SCHEMA = StructType(
     [
@@ -100,8 +86,6 @@ RECORD_SCHEMA = StructType(
     ]
 )
 
-PROBLEMS_TYPE = ArrayType(StringType(), containsNull=False)
-
 
 @dataclass(frozen=True)
 class AlertRule:
