@@ -29,6 +29,8 @@ JOBS = [
     "reading_quality_profile",
     "device_label_agreement",
     "tachycardia_episodes",
+    "alert_forecast",
+    "watermark_study",
 ]
 ORDERED = {"window_mean", "entity_roster", "high_windows_preview", "alert_preview"}
 
@@ -114,3 +116,46 @@ def test_label_agreement_edge_cases(spark):
         ("B", "08:02"): (False, 1, 1, 1, 1),
         (None, "08:02"): (True, 1, 1, 0, 1),
     }
+
+
+def test_forecast_ranks_and_is_calibrated(spark):
+    held = history.alert_forecast(spark, data_dir("sf0.01")).where("held_out").select("risk", "alerts_soon").toPandas()
+    hit, miss = held.risk[held.alerts_soon], held.risk[~held.alerts_soon]
+    ranks = held.risk.rank()
+    auc = (ranks[held.alerts_soon].sum() - len(hit) * (len(hit) + 1) / 2) / (len(hit) * len(miss))
+    assert len(hit) >= 50 and auc > 0.75
+    assert 0.5 < held.risk.mean() / held.alerts_soon.mean() < 2
+
+
+def test_later_readings_do_not_change_a_forecast(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from vitalwatch.operators import alerts, forecast, windows
+    from vitalwatch.sources.tables import read_table
+
+    readings = read_table(spark, data_dir("sf0.001"), "readings", ["timestamp", "patient_id", "heart_rate"])
+    now = F.lit(dt.datetime(2024, 1, 21, tzinfo=dt.timezone.utc))
+
+    def risks(rows):
+        found = forecast.alert_forecast(alerts.decide(windows.window_stats(rows)), history.LEARN_UNTIL, 100.0)
+        return sorted((r[0] or "", r[1], r[2]) for r in found.where(F.col("window_end") <= now).select("patient_id", "window_end", "risk").collect())
+
+    changed = readings.withColumn("heart_rate", F.when(F.col("timestamp") >= now, 190).otherwise(F.col("heart_rate")))
+    assert risks(readings) == risks(changed) != []
+
+
+def test_longer_delays_lose_no_more_readings(spark):
+    rows = history.watermark_study(spark, data_dir("sf0.001")).orderBy("delay_minutes").collect()
+    late = [r["late_rows"] for r in rows]
+    assert late == sorted(late, reverse=True) and late[0] > late[-1]
+    assert len({r["live_alerts"] - r["false_alerts"] + r["missed_alerts"] for r in rows}) == 1
+
+
+def test_study_and_forecast_of_empty_tables(spark):
+    from vitalwatch.operators import alerts, delays, forecast, windows
+
+    readings = spark.createDataFrame([], "timestamp timestamp, patient_id string, heart_rate int, source_file string, received_at timestamp")
+    assert forecast.alert_forecast(alerts.decide(windows.window_stats(readings)), history.LEARN_UNTIL, 100.0).count() == 0
+    assert [tuple(r) for r in delays.watermark_study(readings, [3], 100.0).collect()] == [(3, 0, 0, 0, 0, 0, None)]

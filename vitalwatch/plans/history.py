@@ -8,14 +8,20 @@ There is no Python in the plan.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalwatch.operators import alerts, episodes, reports, windows
+from vitalwatch.operators import alerts, delays, episodes, forecast, reports, windows
 from vitalwatch.schemas import HEART_RATE_RULE, SYSTOLIC_RULE
 from vitalwatch.sources.tables import read_table
 
 KEY_END = ["patient_id", "window_end"]
+#: Forecasts learn from readings before this time.
+LEARN_UNTIL = dt.datetime(2024, 1, 20, 8, tzinfo=dt.timezone.utc)
+#: Watermark delays to weigh, in minutes.
+DELAYS = [0, 1, 3, 10, 30, 60]
 
 
 def _readings(spark: SparkSession, tables_dir: str, value: str = "heart_rate") -> DataFrame:
@@ -233,3 +239,14 @@ def tachycardia_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each sustained high heart rate as one row: when, how high, and oxygen, falls and disease meanwhile."""
     columns = ["timestamp", "patient_id", "heart_rate", "spo2", "fall_detection", "predicted_disease"]
     return episodes.tachycardia_episodes(read_table(spark, tables_dir, "readings", columns), HEART_RATE_RULE.threshold)
+
+
+def alert_forecast(spark: SparkSession, tables_dir: str, learn_until: dt.datetime = LEARN_UNTIL) -> DataFrame:
+    """Each window that is not high, with the learned chance of an alert within 10 minutes."""
+    return forecast.alert_forecast(raw_decisions(spark, tables_dir), learn_until, HEART_RATE_RULE.threshold)
+
+
+def watermark_study(spark: SparkSession, tables_dir: str, minutes: list[int] | None = None) -> DataFrame:
+    """What each watermark delay would have lost, and how long its alerts would have waited."""
+    columns = ["timestamp", "patient_id", "heart_rate", "source_file", "received_at"]
+    return delays.watermark_study(read_table(spark, tables_dir, "readings", columns), minutes or DELAYS, HEART_RATE_RULE.threshold)
