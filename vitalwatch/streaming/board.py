@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 
 from vitalwatch.operators import cleaning
 from vitalwatch.schemas import READING_SCHEMA
-from vitalwatch.streaming import sinks
+from vitalwatch.streaming import sinks, versions
 from vitalwatch.streaming.sources import STREAM_READING_SCHEMA
 
 #: Reading files that also say when they were received, which shows clocks that were reset.
@@ -74,7 +74,7 @@ def start_board(readings: DataFrame, out_dir: str, checkpoint: str, console_rows
     writer = (
         ward_board(readings)
         .writeStream.outputMode("update")
-        .foreachBatch(sinks.batch_files(out_dir, console_rows, fmt="parquet", title="ward board"))
+        .foreachBatch(versions.version_files(out_dir, ["patient_id"], console_rows, "ward board"))
         .option("checkpointLocation", checkpoint)
         .queryName("ward_board")
     )
@@ -84,5 +84,4 @@ def start_board(readings: DataFrame, out_dir: str, checkpoint: str, console_rows
 def read_board(spark: SparkSession, out_dir: str) -> DataFrame:
     """The board as it stands: each patient's row of the last micro-batch that changed it."""
     stored = sinks.read_batch_files(spark, out_dir, BOARD_SCHEMA, fmt="parquet")
-    row = F.struct(*[name for name in BOARD_SCHEMA.fieldNames() if name != "patient_id"])
-    return stored.groupBy("patient_id").agg(F.max_by(row, "batch_id").alias("row")).select("patient_id", "row.*")
+    return versions.newest_rows(stored, ["patient_id"])

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from vitalwatch.operators.alerts import render
 from vitalwatch.schemas import HEART_RATE_RULE, WINDOW_SCHEMA, AlertRule
 from vitalwatch.session import configure_streaming
-from vitalwatch.streaming import detector, late, sinks, sources, windows
+from vitalwatch.streaming import detector, late, sinks, sources, versions, windows
 
 
 def wait_for(queries: list, stall_s: float | None = None) -> None:
@@ -182,7 +182,7 @@ def start_running_windows(readings: DataFrame, out_dir: str, checkpoint_dir: str
     running = windows.windowed(readings, rule)
     writer = (
         running.writeStream.outputMode("update")
-        .foreachBatch(sinks.batch_files(out_dir, console_rows, fmt="parquet", title="running windows"))
+        .foreachBatch(versions.version_files(out_dir, ["patient_id", "window_end"], console_rows, "running windows"))
         .option("checkpointLocation", checkpoint_dir)
         .queryName("running_windows")
     )
@@ -191,10 +191,7 @@ def start_running_windows(readings: DataFrame, out_dir: str, checkpoint_dir: str
 
 def latest_versions(stored: DataFrame) -> DataFrame:
     """The last emitted version of every window among stored update batches."""
-    latest = stored.groupBy("patient_id", "window_end").agg(
-        F.max_by(F.struct("avg_heart_rate", "reading_count", "min_hr", "max_hr"), "batch_id").alias("v")
-    )
-    return latest.select("patient_id", "window_end", "v.*")
+    return versions.newest_rows(stored, ["patient_id", "window_end"])
 
 
 def start_two_stage(
