@@ -1,13 +1,14 @@
 """Historical alerts kept current from a folder where CSV files keep arriving.
 
 A run loads the files that no earlier run has loaded (a file stream with a
-checkpoint, stopped when it has caught up), adds their sums per patient and window
-to those stored before, and logs how the alerts differ from the last run's.
-Readings are never read twice.
+checkpoint, stopped when it has caught up) and stores their sums per patient and
+window.  Readings are never read twice.  Only patients with new readings are decided
+again: their sums are merged, and the alerts that differ from before are stored.
+Current alerts are the newest of these rows for each patient and window.
 
 Under ``state_dir``: ``windows/`` (sums of each load), ``source/`` (which files are
-loaded), one folder per run with its ``alerts`` and ``changes``, and ``runs/``, the
-list of finished runs.  A run that fails before it is listed there is made good by the next.
+loaded), ``changes/`` (what each run changed) and ``runs/``, the list of finished runs.  Sums and changes are kept in parts by patient, so that a run reads only parts with
+news.  A run that fails before it is listed is made good by the next.
 """
 
 from __future__ import annotations
@@ -25,16 +26,22 @@ from vitalwatch.operators import alerts
 from vitalwatch.operators.windows import window_end
 from vitalwatch.schemas import HEART_RATE_RULE
 from vitalwatch.streaming.monitor import trigger_of, wait_for
-from vitalwatch.streaming.sinks import batch_files, is_missing_path
+from vitalwatch.streaming.sinks import is_missing_path
 from vitalwatch.streaming.sources import watch_feed_csv
+from vitalwatch.streaming.versions import newest_rows
+
+#: Parts that patients are dealt over; it must stay the same for a state folder.
+PARTS = 16
 
 _KEY = ["patient_id", "window_end"]
-_SUMS = "patient_id string, window_end timestamp, total long, measured long, batch_id long"
-_ALERTS = "patient_id string, window_end timestamp, avg_heart_rate double, prev_avg double"
+_SUMS = "patient_id string, window_end timestamp, total long, measured long, batch_id long, part int"
 _CHANGES = "run_date date, patient_id string, window_end timestamp, change string, avg_heart_rate double, prev_avg double"
+_STORED_CHANGES = f"{_CHANGES}, run int, attempt string, part int"
+_RUNS = "number int, attempt string, last_load long"
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Stored rows; none before the first are written."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
@@ -45,19 +52,24 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def _runs(spark: SparkSession, state_dir: str) -> list:
     """Finished runs, oldest first."""
-    return _read(spark, os.path.join(state_dir, "runs"), "number int, folder string").orderBy("number").collect()
+    return _read(spark, os.path.join(state_dir, "runs"), _RUNS).orderBy("number").collect()
+
+
+def _store(rows: DataFrame, path: str) -> None:
+    """Write rows in parts by patient, in place of what an attempt that was cut short left there."""
+    parts = rows.withColumn("part", F.pmod(F.xxhash64("patient_id"), F.lit(PARTS)).cast("int"))
+    parts.repartition("part").write.mode("overwrite").partitionBy("part").parquet(path)
 
 
 def _load(spark: SparkSession, feed_dir: str, state_dir: str, files_per_batch: int) -> DataFrame:
-    """Sums per patient and window over all files that have arrived."""
-    store = batch_files(os.path.join(state_dir, "windows"), fmt="parquet")
+    """Sums per patient and window of each load, after loading the files that have arrived."""
 
     def add(batch: DataFrame, batch_id: int) -> None:
         timed = batch.where(F.col("timestamp").isNotNull())
         sums = timed.groupBy("patient_id", window_end("timestamp").alias("window_end")).agg(
             F.sum("heart_rate").alias("total"), F.count("heart_rate").alias("measured")
         )
-        store(sums, batch_id)
+        _store(sums, os.path.join(state_dir, "windows", f"batch_id={batch_id}"))
 
     files = watch_feed_csv(spark, feed_dir, files_per_batch)
     writer = files.writeStream.foreachBatch(add).option("checkpointLocation", os.path.join(state_dir, "source"))
@@ -81,32 +93,49 @@ def refresh_alerts(
 
     Running again without new files changes nothing.
     """
-    sums = _load(spark, feed_dir, state_dir, files_per_batch)
-    means = sums.groupBy(*_KEY).agg(mean_half_up(F.sum("total"), F.sum("measured")).alias("avg_heart_rate"))
-    decided = alerts.decide(means, threshold=HEART_RATE_RULE.threshold, prev_value="prev_avg")
-
-    runs = _runs(spark, state_dir)
-    folder = os.path.join(state_dir, f"run-{len(runs)}-{uuid.uuid4().hex}")
-    decided.where("alert").select(*_KEY, "avg_heart_rate", "prev_avg").write.parquet(os.path.join(folder, "alerts"))
-    now = _read(spark, os.path.join(folder, "alerts"), _ALERTS)
-    before = _read(spark, os.path.join(runs[-1]["folder"], "alerts"), _ALERTS) if runs else spark.createDataFrame([], _ALERTS)
-    changed = alert_changes(before, now).select(F.lit(run_date).alias("run_date"), "*")
-    changed.write.parquet(os.path.join(folder, "changes"))
-    spark.createDataFrame([(len(runs), folder)], "number int, folder string").coalesce(1).write.mode("append").parquet(os.path.join(state_dir, "runs"))
-
-    made = _read(spark, os.path.join(folder, "changes"), _CHANGES)
+    sums, runs = _load(spark, feed_dir, state_dir, files_per_batch), _runs(spark, state_dir)
+    new = sums.where(F.col("batch_id") > (runs[-1]["last_load"] if runs else -1))
+    # One row for each part, of which there are few.
+    news = new.groupBy("part").agg(F.max("batch_id").alias("last")).collect()
+    patients = new.select(F.col("patient_id").alias("seen")).distinct()
+
+    def with_news(rows: DataFrame) -> DataFrame:
+        parts = rows.where(F.col("part").isin([r["part"] for r in news]))
+        return parts.join(patients, F.col("patient_id").eqNullSafe(F.col("seen")), "left_semi")
+
+    means = with_news(sums).groupBy(*_KEY).agg(mean_half_up(F.sum("total"), F.sum("measured")).alias("avg_heart_rate"))
+    now = alerts.decide(means, threshold=HEART_RATE_RULE.threshold, prev_value="prev_avg").where("alert")
+    before = _standing(with_news(_changes(spark, state_dir, runs)))
+    changed = alert_changes(before, now).select(F.lit(run_date).alias("run_date"), "*", F.lit(len(runs)).alias("run"))
+    attempt = f"{len(runs)}-{uuid.uuid4().hex}"
+    _store(changed, os.path.join(state_dir, "changes", f"attempt={attempt}"))
+    last_load = max([r["last"] for r in news] + [r["last_load"] for r in runs[-1:]], default=-1)
+    finished = spark.createDataFrame([(len(runs), attempt, last_load)], _RUNS)
+    finished.coalesce(1).write.mode("append").parquet(os.path.join(state_dir, "runs"))
+
+    made = _changes(spark, state_dir, finished.collect()).drop("run", "attempt", "part")
     counts = {r["change"]: r["count"] for r in made.groupBy("change").count().collect()}
     report(f"{run_date}: " + ", ".join(f"{counts.get(c, 0)} {c}" for c in ("added", "revised", "withdrawn")))
     return made
 
 
+def _changes(spark: SparkSession, state_dir: str, runs: list) -> DataFrame:
+    """What these runs changed; attempts that were cut short are left out."""
+    stored = _read(spark, os.path.join(state_dir, "changes"), _STORED_CHANGES)
+    return stored.where(F.col("attempt").isin([r["attempt"] for r in runs]))
+
+
+def _standing(changes: DataFrame) -> DataFrame:
+    """The alerts that stand after all these changes."""
+    newest = newest_rows(changes.drop("attempt", "part").withColumnRenamed("run", "batch_id"), _KEY)
+    return newest.where("change != 'withdrawn'").select(*_KEY, "avg_heart_rate", "prev_avg")
+
+
 def read_changes(spark: SparkSession, state_dir: str) -> DataFrame:
     """The changes of all finished runs."""
-    folders = [os.path.join(r["folder"], "changes") for r in _runs(spark, state_dir)]
-    return spark.read.schema(_CHANGES).parquet(*folders) if folders else spark.createDataFrame([], _CHANGES)
+    return _changes(spark, state_dir, _runs(spark, state_dir)).drop("run", "attempt", "part")
 
 
 def read_current_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
     """The alerts as the last finished run left them."""
-    runs = _runs(spark, state_dir)
-    return _read(spark, os.path.join(runs[-1]["folder"], "alerts"), _ALERTS) if runs else spark.createDataFrame([], _ALERTS)
+    return _standing(_changes(spark, state_dir, _runs(spark, state_dir)))
