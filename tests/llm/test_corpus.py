@@ -97,6 +97,16 @@ def test_items_of_few_words_are_found(spark):
     assert sorted(tuple(r) for r in found.collect()) == expected
 
 
+def test_items_too_short_to_prove_a_leak_are_left_out(spark):
+    docs = spark.createDataFrame([(1, "the cat sat on the mat"), (2, "the end"), (3, "One, two - THREE four!"), (None, "no id"), (5, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "The"), (2, "one two three-four"), (3, None), (4, "...")], "item_id long, text string")
+    told = []
+    kept = decontaminate.drop_leaking(spark, docs, items, least_words=4, report=told.append)
+    assert {r.doc_id for r in kept.collect()} == {1, 2, None, 5}
+    assert told == ["3 benchmark items have fewer than 4 words and are not searched for"]
+    assert {r.doc_id for r in decontaminate.drop_leaking(spark, docs, items, report=told.append).collect()} == {None, 5}
+
+
 def test_every_item_is_found_by_search():
     rng = np.random.default_rng(1)
     items = [rng.integers(0, 1 << 63, n, dtype=np.uint64) for n in rng.integers(1, 80, 300)]

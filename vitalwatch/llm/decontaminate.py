@@ -32,6 +32,7 @@ SMALLEST = 8
 #: Most item shingles searched for at once (8 bytes each, sent to every executor).
 BLOCK_SHINGLES = 1_000_000
 _FILTER_BITS = 20
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def word_prefix(text: bytes) -> np.ndarray:
@@ -164,6 +165,21 @@ def _search(texts: DataFrame, items: pa.Table, threshold: float, schema: str) ->
     return map_batches(texts, work, schema)
 
 
-def drop_leaking(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, threshold: float = CONTAINMENT) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    return docs.join(benchmark_leaks(spark, docs, benchmark, threshold).select("doc_id").distinct(), "doc_id", "left_anti")
+def split_by_length(benchmark: DataFrame, least_words: int) -> tuple[DataFrame, DataFrame]:
+    """The benchmark items of at least so many words, and the shorter ones; a null text has none."""
+    long_enough = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)) >= least_words
+    return benchmark.where(long_enough), benchmark.where(~long_enough)
+
+
+def drop_leaking(
+    spark: SparkSession, docs: DataFrame, benchmark: DataFrame, threshold: float = CONTAINMENT, least_words: int = 1, report=print
+) -> DataFrame:
+    """The documents that hold no benchmark item of at least ``least_words`` words.
+
+    A common word or phrase is no proof of a leak, and an item of that length would cost
+    every document that has it.  Such items are left out, and ``report`` says how many.
+    """
+    items, short = split_by_length(benchmark, least_words)
+    if count := short.count():
+        report(f"{count} benchmark items have fewer than {least_words} words and are not searched for")
+    return docs.join(benchmark_leaks(spark, docs, items, threshold).select("doc_id").distinct(), "doc_id", "left_anti")
