@@ -15,6 +15,9 @@ from vitalwatch.llm import decontaminate, packing, quality, simhash, substrings
 from vitalwatch.llm.frames import stored
 from vitalwatch.llm.jobs import table
 
+#: Shorter benchmark items are everyday phrases, which clean documents hold too.
+LEAST_ITEM_WORDS = 5
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the classifier, fitted on all quality labels, finds good."""
@@ -34,8 +37,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: s
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    return decontaminate.drop_leaking(spark, docs, table(spark, tables_dir, "benchmark"))
+    """Documents that hold no benchmark item of five words or more."""
+    return decontaminate.drop_leaking(spark, docs, table(spark, tables_dir, "benchmark"), least_words=LEAST_ITEM_WORDS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
