@@ -124,6 +124,29 @@ def test_late_rows_are_dropped_and_listed(spark, scratch):
     assert counts[2] == "batch 2: 1 late rows dropped"
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 2])
+def test_catching_up_gives_the_rows_of_single_micro_batches(spark, scratch, files_per_batch):
+    """Four micro-batches' files at once drop the same late readings and close the same windows."""
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    folder = os.path.join(scratch, "in")
+    # Made-up readings: each file moves two minutes on and brings some that are up to 17 minutes old.
+    files = [[(f"P{i % 3}", 120 * i + 50, 90 + i), (f"P{i % 2}", max(0, 120 * i - 250 * (i % 5)), 80)] for i in range(14)]
+    write_files(folder, files)
+    found, batches = [], []
+    for catch_up in (1, 4):
+        run = os.path.join(scratch, str(catch_up))
+        stream = sources.watch_readings(spark, folder, files_per_batch, catch_up=catch_up)
+        closed = sinks.windows_to_files(swindows.windowed(stream), f"{run}/w", f"{run}/c1", trigger=NOW)
+        dropped = late.start_late_rows(stream, f"{run}/late", f"{run}/c2", trigger=NOW, report=lambda _: None)
+        monitor.wait_for([closed, dropped], 300)
+        batches.append(closed.lastProgress["batchId"])
+        found.append([sorted(map(tuple, rows.collect())) for rows in (sinks.read_window_files(spark, f"{run}/w"), late.read_late_rows(spark, f"{run}/late"))])
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert found[0] == found[1]
+    assert len(found[0][0]) > 10 and len(found[0][1]) > 2
+    assert batches[1] < batches[0] / 2
+
+
 def test_alert_files_are_idempotent_and_skip_empty_batches(spark, scratch):
     out = os.path.join(scratch, "alerts")
     write = sinks.batch_files(out)
