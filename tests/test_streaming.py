@@ -147,6 +147,22 @@ def test_catching_up_gives_the_rows_of_single_micro_batches(spark, scratch, file
     assert batches[1] < batches[0] / 2
 
 
+def test_many_folders_are_listed_by_few_tasks(spark, scratch):
+    folder = os.path.join(scratch, "in")
+    for n in range(200):
+        os.makedirs(os.path.join(folder, f"gateway-{n}"))
+    sc = spark.sparkContext
+    sc.setJobGroup("listing", "folders of a stream")
+    try:
+        sources.watch_readings(spark, folder)
+        tracker = sc.statusTracker()
+        stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+        tasks = [tracker.getStageInfo(s).numTasks for s in stages]
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    assert tasks and max(tasks) <= 4 * sc.defaultParallelism
+
+
 def test_alert_files_are_idempotent_and_skip_empty_batches(spark, scratch):
     out = os.path.join(scratch, "alerts")
     write = sinks.batch_files(out)
