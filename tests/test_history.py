@@ -4,6 +4,7 @@ import pytest
 
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_dir
+from vitalwatch.operators import reports
 from vitalwatch.plans import history
 from vitalwatch.plans.oracles import reference_sql
 
@@ -159,3 +160,13 @@ def test_study_and_forecast_of_empty_tables(spark):
     readings = spark.createDataFrame([], "timestamp timestamp, patient_id string, heart_rate int, source_file string, received_at timestamp")
     assert forecast.alert_forecast(alerts.decide(windows.window_stats(readings)), history.LEARN_UNTIL, 100.0).count() == 0
     assert [tuple(r) for r in delays.watermark_study(readings, [3], 100.0).collect()] == [(3, 0, 0, 0, 0, 0, None)]
+
+
+def test_quality_profile_moves_rows_before_it_merges_them(spark):
+    readings = spark.createDataFrame([("f", "a", 60)] * 3, "source_file string, patient_id string, heart_rate int")
+    extra = {"timestamp": "timestamp", "received_at": "timestamp", "temperature": "double"}
+    readings = readings.selectExpr("*", *[f"cast(null AS {kind}) AS {name}" for name, kind in extra.items()])
+    profile = reports.quality_profile(readings, ["timestamp", "patient_id", "heart_rate", "temperature"])
+    before_exchange = profile._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)[1]
+    assert "Aggregate" not in before_exchange
+    assert [(r["rows"], r["repeated_rows"], r["null_timestamps"], r["lead_off_readings"]) for r in profile.collect()] == [(3, 2, 3, 0)]

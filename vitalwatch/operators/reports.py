@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -68,22 +68,30 @@ RESET_CLOCK_DAYS = 30
 def quality_profile(readings: DataFrame, columns: list[str]) -> DataFrame:
     """Per delivered file: rows and counts of each kind of dirty reading.
 
-    One grouped aggregate per file (files are small and bounded in size);
     ``repeated_rows`` counts rows that repeat an earlier identical row of
-    the same file.
+    the same file.  Equal rows are merged first, spread by patient and time.  Most
+    are distinct, so none are combined before that exchange: it would only fill the
+    memory of the tasks that read them.
     """
+    file = ["source_file", "received_at"]
     ts, hr = F.col("timestamp"), F.col("heart_rate")
     reset = ts < F.timestamp_add("DAY", F.lit(-RESET_CLOCK_DAYS), F.col("received_at"))
-    return readings.groupBy("source_file", "received_at").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(ts.isNull(), 1)).alias("null_timestamps"),
-        F.count(F.when(F.col("patient_id").isNull(), 1)).alias("null_patient_ids"),
-        F.count(F.when(hr.isNull(), 1)).alias("null_heart_rates"),
-        F.count(F.when(hr == LEAD_OFF_HR, 1)).alias("lead_off_readings"),
-        F.count(F.when(hr == SENSOR_ERROR_HR, 1)).alias("sensor_error_readings"),
-        F.count(F.when(F.col("temperature") > FAHRENHEIT_ABOVE, 1)).alias("fahrenheit_temperatures"),
-        F.count(F.when(reset, 1)).alias("reset_clock_readings"),
-        (F.count(F.lit(1)) - F.count_distinct(F.struct(*columns))).alias("repeated_rows"),
+    spread = readings.repartition("source_file", "patient_id", "timestamp")
+    distinct = spread.groupBy(*file, *columns).agg(F.count(F.lit(1)).alias("copies"))
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
+
+    return distinct.groupBy(*file).agg(
+        F.sum("copies").alias("rows"),
+        rows_where(ts.isNull()).alias("null_timestamps"),
+        rows_where(F.col("patient_id").isNull()).alias("null_patient_ids"),
+        rows_where(hr.isNull()).alias("null_heart_rates"),
+        rows_where(hr == LEAD_OFF_HR).alias("lead_off_readings"),
+        rows_where(hr == SENSOR_ERROR_HR).alias("sensor_error_readings"),
+        rows_where(F.col("temperature") > FAHRENHEIT_ABOVE).alias("fahrenheit_temperatures"),
+        rows_where(reset).alias("reset_clock_readings"),
+        F.sum(F.col("copies") - 1).alias("repeated_rows"),
     )
 
 
