@@ -88,3 +88,9 @@ def test_feeds_without_rows(spark, scratch):
     assert ingest.validate_feed_lines(spark, scratch, report=lambda _: None).count() == 0
     spark.read.parquet(f"{data_dir('sf0.001')}/readings.parquet").limit(0).write.parquet(f"{scratch}/readings.parquet")
     assert tuple(history.alert_summary(spark, scratch).first()) == (0, 0, 0, 0)
+
+
+def test_exported_csv_files_stay_small(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv_feed, "ROWS_PER_FILE", 10)
+    csv_feed.write_readings_csv(spark.range(0, 35, 1, 1).selectExpr("id AS heart_rate"), f"{scratch}/out")
+    assert spark.read.text(f"{scratch}/out").select("_metadata.file_name").distinct().count() == 4
