@@ -39,10 +39,15 @@ def repaired(readings: DataFrame) -> DataFrame:
 
 
 def one_of_each(readings: DataFrame) -> DataFrame:
-    """Each distinct reading once, with the file that brought it first and its number of copies."""
+    """Each distinct reading once, with the file that brought it first and its number of copies.
+
+    Most readings are distinct, so combining them before the exchange would only fill the
+    memory of the tasks that read them.
+    """
     first = F.min(F.struct("received_at", "source_file")).alias("first")
     return (
-        readings.groupBy(*READING_COLUMNS)
+        readings.repartition("patient_id", "timestamp")
+        .groupBy(*READING_COLUMNS)
         .agg(first, F.count(F.lit(1)).alias("copies"))
         .select(*READING_COLUMNS, "first.source_file", "first.received_at", "copies")
     )
