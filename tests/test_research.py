@@ -37,3 +37,15 @@ def test_extract_covers_the_clean_readings(spark, scratch):
     assert found.exceptAll(again).isEmpty()
     other = research.research_extract(spark, tables, f"{scratch}/three", report=lambda _: None)
     assert found.join(other, "subject").isEmpty()
+
+
+def test_few_labels_are_brought_to_the_readings(spark):
+    fields = [f"cast(null AS {kind}) AS {name}" for name, kind in (column.split() for column in SCHEMA.split(", "))][2:7]
+    labels = [f"concat('label ', id % 3) AS {name}" for name in research.LABELS]
+    readings = spark.range(50_000).selectExpr("timestamp_seconds(id) AS timestamp", "concat('P', id % 5000) AS patient_id", *fields, *labels)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        plan = research.mask(readings, "made-up secret")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("BroadcastHashJoin") == len(research.LABELS)

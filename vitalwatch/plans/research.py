@@ -30,18 +30,25 @@ def mask(readings: DataFrame, secret: str, least_patients: int = LEAST_PATIENTS)
 
     A patient's times count from their first reading.  Labels are lower-cased; one that
     fewer than ``least_patients`` patients have, as free-text notes are, becomes ``other``.
+    The common labels are stored first: Spark then knows that they are few and brings
+    them to the readings, which would otherwise be moved once for each column of labels.
     """
     tidy = readings.withColumns({c: F.lower(F.trim(c)) for c in LABELS})
-    first = tidy.groupBy("patient_id").agg(F.min("timestamp").alias("first"))
+    first = tidy.groupBy("patient_id").agg(F.min("timestamp").alias("first")).withColumn("subject", pseudonym(F.col("patient_id"), secret))
     rows = tidy.join(first, "patient_id")
+    labels = F.array(*[F.struct(F.lit(c).alias("kind"), F.col(c).alias("label")) for c in LABELS])
+    # One row per label and patient first, so that a common label is counted by many tasks.
+    held = tidy.select("patient_id", F.inline(labels)).where("label IS NOT NULL").distinct()
+    counted = held.groupBy("kind", "label").agg(F.count(F.lit(1)).alias("patients")).where(F.col("patients") >= least_patients)
+    folder = scratch_dir(readings.sparkSession, "common_labels")
+    counted.write.parquet(folder)
+    stored = readings.sparkSession.read.schema(counted.schema).parquet(folder)
     for column in LABELS:
-        # One row per label and patient first, so that a common label is counted by many tasks.
-        held = tidy.where(F.col(column).isNotNull()).select(column, "patient_id").distinct()
-        common = held.groupBy(column).agg(F.count(F.lit(1)).alias("patients")).where(F.col("patients") >= least_patients)
+        common = stored.where(F.col("kind") == column).select(F.col("label").alias(column), "patients")
         rows = rows.join(common, column, "left")
         rows = rows.withColumn(column, F.when(F.col(column).isNotNull() & F.col("patients").isNull(), "other").otherwise(F.col(column))).drop("patients")
     elapsed = F.floor((F.unix_micros("timestamp") - F.unix_micros("first")) / 1000).cast("long")
-    return rows.select(pseudonym(F.col("patient_id"), secret).alias("subject"), elapsed.alias("elapsed_ms"), *VITALS, *LABELS)
+    return rows.select("subject", elapsed.alias("elapsed_ms"), *VITALS, *LABELS)
 
 
 def research_extract(spark: SparkSession, tables_dir: str, out_dir: str | None = None, secret: str | None = None, report=print) -> DataFrame:
