@@ -154,6 +154,23 @@ def test_longer_delays_lose_no_more_readings(spark):
     assert len({r["live_alerts"] - r["false_alerts"] + r["missed_alerts"] for r in rows}) == 1
 
 
+def test_study_keeps_one_row_for_each_window(spark):
+    import datetime as dt
+
+    from vitalwatch.operators import delays
+
+    # Made-up readings in one file each; the last comes 5 minutes after its window's end was reached.
+    start = dt.datetime(2024, 1, 15, 8, 0)
+    minutes = [0, 3, 7, 8, 1]
+    rows = [(start + dt.timedelta(minutes=m), "A", 100 + m, f"f{i}", start + dt.timedelta(minutes=i)) for i, m in enumerate(minutes)]
+    readings = spark.createDataFrame(rows, "timestamp timestamp, patient_id string, heart_rate int, source_file string, received_at timestamp")
+    found = delays.windows_by_delay(readings, delays.file_clocks(readings), [10, 5, 0]).orderBy("window_end").collect()
+    assert [(r["kept_all"], r["kept_0"], r["kept_5"], r["kept_10"]) for r in found] == [(2, 1, 1, 2), (1, 1, 1, 1), (1, 1, 1, 1), (1, 1, 1, 1)]
+    assert [r["total_all"] for r in found] == [201, 103, 107, 108]
+    study = {r["delay_minutes"]: (r["late_rows"], r["closed_windows"]) for r in delays.watermark_study(readings, [10, 5, 0], 100.0).collect()}
+    assert study == {10: (0, 0), 5: (1, 1), 0: (1, 3)}
+
+
 def test_study_and_forecast_of_empty_tables(spark):
     from vitalwatch.operators import alerts, delays, forecast, windows
 
